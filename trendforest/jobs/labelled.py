@@ -161,3 +161,11 @@ def write_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.csv_round_trip(
         _labelled(spark, data_dir), table_path(spark, "labelled_csv", data_dir)
     )
+
+
+def exposure_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air-quality file ingested as a stream into the cleaned exposure table."""
+    from trendforest.streaming.exposure_ingest import IngestPaths, ingest_available
+
+    paths = IngestPaths.under(table_path(spark, "exposure_stream", data_dir))
+    return ingest_available(spark, data_dir, paths, glob="air_quality_annual.parquet")
