@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,33 +81,47 @@ def cross_validate(
     grid: Sequence[dict] = tuple(STUDY_GRID),
     folds: int = 10,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ):
     """Cross-validate every grid point over the same folds and refit the best on all rows.
 
-    Folds come from the draw id, so the copies of one drawn row stay in one fold.  Returns
-    ``(model, results, seconds)``: the refitted best forest, one row per grid point
-    (``candidate``, ``avg_auroc``, ``std_auroc``, ``best``) and the elapsed time.
+    Folds come from the draw id, so the copies of one drawn row stay in one fold.  Each
+    (fold, grid point) pair is one MLlib fit on the other folds, scored by exact AUROC on
+    its fold; up to ``parallelism`` fits run at once.  A fold that received no rows (tiny
+    inputs) has no score and is left out of the mean.  Returns ``(model, results,
+    seconds)``: the refitted best forest, one row per grid point (``candidate``,
+    ``avg_auroc``, ``std_auroc`` over folds, ``best``, the first on ties) and the time.
     """
-    rf = classifier({}, seed)
-    maps = [{getattr(rf, k): v for k, v in point.items()} for point in grid]
-    with_folds = df.withColumn("_fold", fold_column(folds, seed))
-    cv = CrossValidator(
-        estimator=rf,
-        estimatorParamMaps=maps,
-        evaluator=evaluator(),
-        numFolds=folds,
-        foldCol="_fold",
-        parallelism=parallelism,
-        seed=seed,
-    )
+    import statistics
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = df.sparkSession
+    with_folds = df.withColumn("_fold", fold_column(folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["_fold"]: r["n"] for r in with_folds.groupBy("_fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    usable = [i for i in range(folds) if 0 < sizes.get(i, 0) < total]
+    ev = evaluator()
+
+    def score(task):
+        fold, point = task
+        train = with_folds.where(F.col("_fold") != fold)
+        valid = with_folds.where(F.col("_fold") == fold)
+        model = classifier(dict(grid[point]), seed).fit(train)
+        return fold, point, ev.evaluate(model.transform(valid))
+
     start = time.perf_counter()
-    cv_model = cv.fit(with_folds)
+    tasks = [(fold, point) for fold in usable for point in range(len(grid))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, tasks))
+    per_point = {p: [m for _, q, m in results if q == p] for p in range(len(grid))}
+    avg = [statistics.fmean(per_point[p]) if per_point[p] else None for p in range(len(grid))]
+    std = [statistics.pstdev(per_point[p]) if per_point[p] else None for p in range(len(grid))]
+    ranked = [i for i in range(len(grid)) if avg[i] is not None]
+    best = max(ranked, key=lambda i: (avg[i], -i)) if ranked else 0
+    model = classifier(dict(grid[best]), seed).fit(df)
     seconds = time.perf_counter() - start
-    avg = list(cv_model.avgMetrics)
-    std = list(cv_model.stdMetrics) if cv_model.stdMetrics else [None] * len(avg)
-    best = max(range(len(avg)), key=lambda i: (avg[i], -i))
-    rows = [(i + 1, float(avg[i]), None if std[i] is None else float(std[i]), i == best) for i in range(len(avg))]
+    with_folds.unpersist()
+    rows = [(i + 1, avg[i], std[i], i == best) for i in range(len(grid))]
     schema = T.StructType(
         [
             T.StructField("candidate", T.IntegerType()),
@@ -117,7 +130,7 @@ def cross_validate(
             T.StructField("best", T.BooleanType()),
         ]
     )
-    return cv_model.bestModel, df.sparkSession.createDataFrame(rows, schema), seconds
+    return model, spark.createDataFrame(rows, schema), seconds
 
 
 def grid_points(grid: DataFrame) -> list[tuple[int, dict]]:

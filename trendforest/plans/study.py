@@ -124,7 +124,7 @@ def cross_validated_study(
     grid: Sequence[dict] = tuple(forest.STUDY_GRID),
     folds: int = 10,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> StudyResult:
     """Cross-validate the grid on the rebalanced training side, refit, score and report."""
     inputs = study_inputs(labelled, seed)
@@ -211,7 +211,7 @@ def compare_causes(
     labelled_by_cause: DataFrame,
     params: dict | None = None,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Per cause: labelled rows, the top feature, its importance and lead over the runner-up.
 
