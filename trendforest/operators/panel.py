@@ -55,9 +55,9 @@ def county_lines(
     lines = lines.withColumn("location_key", location_key("region", "location_name")).where(
         F.col("location_key").isNotNull()
     )
-    return lines.repartition("source_file", "location_key").dropDuplicates(
-        ["source_file", "location_key", "line_no"]
-    )
+    # Repeated copies of a line are identical in every column, so an all-column distinct
+    # removes them with a hash aggregate that reuses the (source_file, location_key) shuffle.
+    return lines.repartition("source_file", "location_key").distinct()
 
 
 def _series_window(by: Sequence[str]) -> Window:
