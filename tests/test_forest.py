@@ -11,6 +11,7 @@ from trendforest.sources.schemas import CLASS_COLUMN, TRAINING_FEATURES
 
 @pytest.fixture(scope="module")
 def fitted(spark, tmp_path_factory):
+    # Made-up training rows: random day counts, with the class planted in pm25days.
     rng = random.Random(3)
     rows = []
     for i in range(600):

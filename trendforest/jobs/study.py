@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> study.StudyInputs:
     return study.study_inputs(_labelled(spark, data_dir))
 
 
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """A new folder for this run's saved forest."""
+    return f"{table_path(spark, 'forest_model', data_dir)}/{uuid.uuid4().hex}"
+
+
 def _cross_validated(spark: SparkSession, data_dir: str) -> study.StudyResult:
     return study.cross_validated_study(_labelled(spark, data_dir))
 
@@ -121,14 +128,14 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated forest as one row per node."""
     model = _cross_validated(spark, data_dir).model
-    nodes = forest.forest_nodes(model, table_path(spark, "forest_model", data_dir))
+    nodes = forest.forest_nodes(model, _model_path(spark, data_dir))
     return nodes.drop("_continuous")
 
 
 def forest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous splits of the cross-validated forest in tree walk order."""
     model = _cross_validated(spark, data_dir).model
-    return forest.forest_splits(forest.forest_nodes(model, table_path(spark, "forest_model", data_dir)))
+    return forest.forest_splits(forest.forest_nodes(model, _model_path(spark, data_dir)))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,12 +190,12 @@ def score_rows(model: RandomForestClassificationModel, df: DataFrame) -> DataFra
 
 
 def forest_nodes(model: RandomForestClassificationModel, path: str) -> DataFrame:
-    """One row per node, read from the model saved at ``path`` (replacing an earlier save).
+    """One row per node, read from the model saved at ``path`` (a new folder).
 
     Node ids are pre-order within each tree; a split sends rows with value <= threshold
     left.  Categorical splits (``numCategories >= 0``) carry no threshold.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     data = _session().read.parquet(path + "/data")
     node = F.col("nodeData")
     leaf = node["leftChild"] < 0
