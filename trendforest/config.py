@@ -4,40 +4,52 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.trendforest.work.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for everything jobs write, the same in every session.
 
-    On a cluster this setting must name shared storage; it is read, never replaced.  Only a
-    local session without the setting gets a private folder of its own.
+    It is the folder named by ``spark.checkpoint.dir``, which on a cluster must be shared
+    storage, or else the one given to ``SparkContext.setCheckpointDir``.  Spark keeps each
+    session's checkpoints in a subfolder of its own; written tables stay outside it, so a
+    later session with the same settings finds them again.  Only a local session without
+    either gets a private folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
+        return configured.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for the tables they write"
+            )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="trendforest-ckpt-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs need a shared folder for the tables they write"
-    )
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for written tables: ``spark.trendforest.work.dir`` or the checkpoint folder."""
+    """Root folder for written tables: ``spark.trendforest.work.dir`` or the shared folder."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/trendforest"
+    return f"{shared_dir(spark)}/trendforest"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the work folder and read it back.
+
+    Cuts the lineage for one call: the rows are computed once, survive lost executors, and
+    nothing stays in the session's cache that a later read of the same inputs could pick up.
+    """
+    path = f"{work_dir(df.sparkSession)}/scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(spark: SparkSession, name: str, *identity: object) -> str:

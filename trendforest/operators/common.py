@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendforest.config import written
+
 # Largest derived side, in rows, that is shipped to every executor instead of shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -13,12 +14,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a derived table for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The table is persisted (memory, spilling to disk; lost blocks are recomputed from
-    lineage), its rows are counted, and beyond the limit it is returned unmarked so the join
-    falls back to a shuffle join, where adaptive execution splits skewed partitions.
+    The table is written to shared storage for this call and its rows are counted.  Beyond
+    the limit it is returned unmarked, so the join falls back to a shuffle join, where
+    adaptive execution splits skewed partitions.  Nothing is cached: a later call reads its
+    inputs anew.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(max_rows + 1).count() <= max_rows:
+    kept = written(df, "small-side")
+    if kept.count() <= max_rows:
         return F.broadcast(kept)
     return kept
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendforest.config import written
 from trendforest.operators.common import bounded_broadcast
 
 
@@ -33,12 +33,10 @@ def running_totals(
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Both branches below must see one bucket assignment, so the bucketed rows are
-    # persisted (lost blocks are recomputed with the same range bounds).
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in partition_cols], *order)
-        .withColumn("_bucket", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Both branches below must see one bucket assignment, so the bucketed rows are written.
+    ranged = written(
+        df.repartitionByRange(n, *[F.col(c) for c in partition_cols], *order).withColumn("_bucket", F.spark_partition_id()),
+        "buckets",
     )
     totals = ranged.groupBy(*partition_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
     before = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(

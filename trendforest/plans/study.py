@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendforest.operators import features, forest, metrics, sampling
-from trendforest.config import checkpoint_dir
+from trendforest.config import written
 from trendforest.operators.labelled import training_rows
 from trendforest.operators.ordering import global_rank
 from trendforest.sources import files
@@ -41,16 +41,15 @@ class StudyInputs:
 def study_inputs(labelled: DataFrame, seed: int = SEED, by: Sequence[str] = (), ratio: str = "total") -> StudyInputs:
     """Training rows, label mapping, split and rebalanced training side.
 
-    The split table is written eagerly (a reliable checkpoint); the rest stays lazy.
+    The split table is written eagerly to shared storage; the rest stays lazy.
     """
-    checkpoint_dir(labelled.sparkSession)
     training, rejected = training_rows(labelled, keep=("key_id", *by))
     mapping = features.label_mapping(training, by=by)
     identity = [CLASS_COLUMN, *TRAINING_FEATURES, "key_id", *by]
     labelled_rows = features.index_label(training, mapping, by=by)
-    # The split table is checkpointed to the session's checkpoint folder: the folds, the
-    # rebalancing and the scoring all read it, and its short lineage keeps later plans small.
-    sides = sampling.split_sides(labelled_rows, seed=seed, identity=identity).checkpoint(eager=True)
+    # The folds, the rebalancing and the scoring all read the written split table, and its
+    # short lineage keeps later plans small.
+    sides = written(sampling.split_sides(labelled_rows, seed=seed, identity=identity), "sides")
     train = sides.where(F.col("side") == "train").drop("side")
     test = sides.where(F.col("side") == "test").drop("side")
     rebalanced = sampling.rebalance(train, seed, by=by, ratio=ratio, identity=[*identity, "label"])
