@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendforest.llm import curve_shards, decontamination, host_rules, mixing, quality, simhash, toxicity
+from trendforest.llm import (
+    curve_shards, decontamination, host_rules, line_dedup, mixing, quality, simhash, surrogates, toxicity,
+)
 
 SHARDS = 40
 
@@ -79,3 +81,17 @@ def text_size() -> tuple[Column, Column]:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with its personal data replaced by surrogates.
+
+    The key comes from the setting ``spark.trendforest.surrogate.key``.
+    """
+    key = spark.conf.get("spark.trendforest.surrogate.key", "corpus")
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that an earlier line of the corpus repeats."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
