@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return docs.select("doc_id", "text").join(ids, "doc_id")
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[list[str | None], np.ndarray], Any]) -> Any:
+    """Run ``fit`` on the texts and labels of a bounded sample inside one task.
+
+    Only the fitted model reaches the driver.  The rows are sorted, so the same sample gives
+    the same model.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: list[str | None] = []
+        labels: list[int] = []
+        for batch in batches:
+            texts += batch["text"].to_pylist()
+            labels += batch["label"].to_pylist()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, np.array(labels)))])], names=["model"])
+
+    rows = sample.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "label")
+    model = rows.mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(model["model"])) if model else fit([], np.array([]))
+
+
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 100, memory: int = 8
 ) -> np.ndarray:

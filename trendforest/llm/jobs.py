@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendforest.llm import (
-    curve_shards, decontamination, host_rules, line_dedup, mixing, quality, simhash, surrogates, toxicity,
+    curve_shards, decontamination, host_rules, line_dedup, mixing, pitman_yor, quality, simhash, surrogates, toxicity,
 )
 
 SHARDS = 40
@@ -25,6 +25,11 @@ def fold(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every text under a model learnt from the documents outside fold 2 of 7."""
+    return pitman_yor.score_texts(_table(spark, data_dir, "documents"), fold(7) != 2).withColumn("held_out", fold(7) == 2)
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how many of their words."""
     found = decontamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendforest.llm.fitting import labelled_sample, minimise
+from trendforest.llm.fitting import fit_in_task, labelled_sample, minimise
 from trendforest.llm.words import Block, blocks, byte_hashes, find_words, mix
 
 PER_CLASS = 1000
@@ -174,8 +174,7 @@ def fit(texts: list[str | None], good: np.ndarray, penalty: float = 0.1) -> Line
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> LineModel:
     """Fit on at most ``per_class`` good and as many bad labelled documents."""
-    rows = labelled_sample(docs, labels, "quality", per_class).orderBy("doc_id", "text").collect()
-    return fit([r["text"] for r in rows], np.array([r["label"] for r in rows]))
+    return fit_in_task(labelled_sample(docs, labels, "quality", per_class), fit)
 
 
 def score_quality(docs: DataFrame, model: LineModel, threshold: float = THRESHOLD) -> DataFrame:

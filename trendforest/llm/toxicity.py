@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendforest.llm.fitting import labelled_sample, minimise
+from trendforest.llm.fitting import fit_in_task, labelled_sample, minimise
 
 GRAMS = (4, 6)
 FEATURE_BITS = 20
@@ -95,8 +95,10 @@ def fit(texts: list[str | None], toxic: np.ndarray, penalty: float = 0.1) -> Tox
     with_toxic = np.bincount(feature, weights=toxic[row], minlength=1 << FEATURE_BITS) + 1
     without = np.bincount(feature, weights=1 - toxic[row], minlength=1 << FEATURE_BITS) + 1
     ratio = np.log(with_toxic / with_toxic.sum()) - np.log(without / without.sum())
-    used, column = np.unique(feature, return_inverse=True)
-    scale = ratio[feature]
+    used = np.unique(feature)
+    place = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
+    place[used] = np.arange(len(used))
+    column, scale = place[feature], ratio[feature].astype(np.float32)
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
         margin = np.bincount(row, weights=x[column] * scale, minlength=len(toxic)) + x[-1]
@@ -112,8 +114,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, penalty: float = 0.1) -> Tox
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many other labelled documents."""
-    rows = labelled_sample(docs, labels, "toxic", per_class).orderBy("doc_id", "text").collect()
-    return fit([r["text"] for r in rows], np.array([r["label"] for r in rows]))
+    return fit_in_task(labelled_sample(docs, labels, "toxic", per_class), fit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
