@@ -44,10 +44,3 @@ def test_rebalance_keeps_every_positive(spark):
     neg = out.where("label = 0.0").count()
     mean = n * p / (p + n)
     assert abs(neg - mean) <= 4 * math.sqrt(mean) + 1
-
-
-def test_folds_keep_copies_together(spark):
-    drawn = sampling.sample_with_replacement(table(spark, 500), 2.0, 3)
-    folds = drawn.select(sampling.DRAW_ID, sampling.fold_column(10))
-    per_draw = folds.groupBy(sampling.DRAW_ID).agg(F.countDistinct("_fold").alias("n"))
-    assert per_draw.where("n > 1").count() == 0

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendforest.config import table_path, written
 from trendforest.operators import filters, metrics, sets
-from trendforest.sources import tables
+from trendforest.sources import files, tables
 
 RUN = ("run_id",)
 
@@ -71,8 +74,11 @@ def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's metrics report per run, as rows."""
-    return metrics.evaluation_report(_scored(spark, data_dir), RUN)
+    """The study's metrics report per run, as rows, and written as text lines in their order."""
+    report = written(metrics.evaluation_report(_scored(spark, data_dir), RUN), "report")
+    out = table_path(spark, "evaluation_report", data_dir) + "/" + uuid.uuid4().hex
+    files.write_text(report, out, order_by=["run_id", "position"])
+    return report
 
 
 def metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,8 +164,34 @@ def write_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The air-quality file ingested as a stream into the cleaned exposure table."""
+    """The air-quality table ingested as a stream into the cleaned exposure table.
+
+    The table may be one file or a folder of part files that keeps growing.
+    """
     from trendforest.streaming.exposure_ingest import IngestPaths, ingest_available
 
     paths = IngestPaths.under(table_path(spark, "exposure_stream", data_dir))
-    return ingest_available(spark, data_dir, paths, glob="air_quality_annual.parquet")
+    # As a pattern the path matches a single file as well as a folder.
+    return ingest_available(spark, tables.table_location(data_dir, "air_quality_annua[l]"), paths)
+
+
+def exposure_panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, the share of outcome county-years that find an exposure row."""
+    clean, _ = expo.clean_exposures(tables.read_air_quality(spark, data_dir))
+    return quality.exposure_panel_coverage(tables.read_mortality(spark, data_dir), clean)
+
+
+def cause_rise_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause, state and year, the labelled county-years and the share with rising mortality."""
+    rows = prepare.prepare_cause_labelled(
+        tables.read_mortality(spark, data_dir), tables.read_air_quality(spark, data_dir), by=("cause_name", "region")
+    )
+    return profiles.cause_rise_share_by_state(rows)
+
+
+def current_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure table at the latest release of each county-year, brought up to date and written."""
+    releases = spark.read.parquet(tables.table_location(data_dir, "air_quality_releases"))
+    current, quarantined = expo.current_exposures(releases)
+    prepare.materialize(quarantined, table_path(spark, "release_quarantine", data_dir))
+    return prepare.materialize(current, table_path(spark, "current_exposures", data_dir))

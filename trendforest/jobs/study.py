@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendforest.config import table_path, work_dir
+from trendforest.config import table_path, work_dir, written
 from trendforest.operators import features, forest, sampling
 from trendforest.plans import prepare, study
 from trendforest.sources import tables
@@ -30,30 +31,49 @@ def _model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{table_path(spark, 'forest_model', data_dir)}/{uuid.uuid4().hex}"
 
 
-def _cross_validated(spark: SparkSession, data_dir: str) -> study.StudyResult:
-    return study.cross_validated_study(_labelled(spark, data_dir))
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All training rows: class, features and key."""
+    return prepare.prepare_training_table(_labelled(spark, data_dir))[0]
+
+
+def _rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebalanced rows of all training rows, with their label."""
+    training = written(_training(spark, data_dir), "training")
+    return sampling.rebalance(features.index_label(training, features.label_mapping(training)), SEED)
+
+
+def _fitting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forest.fit_layout(features.assemble_features(_rebalanced(spark, data_dir)))
+
+
+def _cross_validated(spark: SparkSession, data_dir: str):
+    """The forest that cross-validation picks and refits, and the table of grid points."""
+    rows = _fitting_rows(spark, data_dir)
+    model, candidates, _ = forest.cross_validate(rows)
+    rows.unpersist()
+    return model, candidates
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features of each training row packed into one vector (as an array)."""
-    training = _inputs(spark, data_dir).training
+    training = _training(spark, data_dir)
     return features.features_as_array(features.assemble_features(training)).select(CLASS_COLUMN, "features")
 
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-to-label mapping by falling frequency, fitted on all training rows."""
-    return _inputs(spark, data_dir).mapping.select(CLASS_COLUMN, "label", "rows")
+    return features.label_mapping(_training(spark, data_dir)).select(CLASS_COLUMN, "label", "rows")
 
 
 def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with at most two distinct values, and their category codes."""
-    training = _inputs(spark, data_dir).training
+    training = _training(spark, data_dir)
     return features.categorical_features(features.assemble_features(training), max_categories=2)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of each training feature per class."""
-    return features.feature_quantiles(_inputs(spark, data_dir).training)
+    return features.feature_quantiles(_training(spark, data_dir))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,38 +84,36 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows drawn with replacement, each a Poisson(0.5) number of times."""
-    training = _inputs(spark, data_dir).training
+    training = _training(spark, data_dir)
     drawn = sampling.sample_with_replacement(training, 0.5, SEED)
     return drawn.select("key_id", F.col(CLASS_COLUMN).cast("int").alias("class"))
 
 
 def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-1 rows once and label-0 rows drawn at the rare share, from all training rows."""
-    inputs = _inputs(spark, data_dir)
-    labelled_rows = features.index_label(inputs.training, inputs.mapping)
-    drawn = sampling.rebalance(labelled_rows, SEED)
-    return drawn.select("key_id", F.col(CLASS_COLUMN).cast("int").alias("class"), "label")
+    return _rebalanced(spark, data_dir).select("key_id", F.col(CLASS_COLUMN).cast("int").alias("class"), "label")
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node count and depth of each tree of the direct 100-tree, depth-10 forest."""
-    rows = study.fitting_rows(_inputs(spark, data_dir))
+    rows = _fitting_rows(spark, data_dir)
     model, _ = forest.train_forest(rows, forest.DIRECT_PRESET, SEED)
+    rows.unpersist()
     return forest.tree_summary(model)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of AUROC over 10 folds for the study's grid point."""
-    return _cross_validated(spark, data_dir).candidates
+    return _cross_validated(spark, data_dir)[1]
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of 10-fold AUROC for every candidate of the grid table."""
     grid = tables.read_forest_grid(spark, data_dir)
     points = forest.grid_points(grid)
-    rows = study.fitting_rows(_inputs(spark, data_dir))
-    _, results, _ = forest.cross_validate(rows, [p for _, p in points], 10, SEED, parallelism=8)
-    ids = spark.createDataFrame([(i + 1, cid) for i, (cid, _) in enumerate(points)], "candidate int, candidate_id bigint")
+    settings = [dict(s) for s in dict.fromkeys(tuple(p.items()) for _, p in points)]  # each fitted once
+    _, results, _ = forest.cross_validate(_fitting_rows(spark, data_dir), settings, 10, SEED, parallelism=8)
+    ids = spark.createDataFrame([(settings.index(p) + 1, cid) for cid, p in points], "candidate int, candidate_id bigint")
     scored = results.join(ids, "candidate")
     return grid.join(scored, "candidate_id").select(
         "candidate_id", "max_bins", "max_depth", "num_trees", "min_instances_per_node",
@@ -106,42 +124,46 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings of the forest chosen by cross-validation."""
-    return forest.model_params(_cross_validated(spark, data_dir).model)
+    return forest.model_params(_cross_validated(spark, data_dir)[0])
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each feature in the cross-validated forest."""
-    return _cross_validated(spark, data_dir).importances
+    return forest.feature_importances(_cross_validated(spark, data_dir)[0])
 
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the cross-validated forest ranked by importance."""
-    return _cross_validated(spark, data_dir).ranking
+    return forest.rank_features(forest.feature_importances(_cross_validated(spark, data_dir)[0]))
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the cross-validated forest."""
-    scored = _cross_validated(spark, data_dir).scored
+    model, _ = _cross_validated(spark, data_dir)
+    scored = forest.score_rows(model, study.test_rows(_inputs(spark, data_dir)))
     return scored.select("key_id", "label", "score", "prediction")
 
 
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated forest as one row per node."""
-    model = _cross_validated(spark, data_dir).model
+    model = _cross_validated(spark, data_dir)[0]
     nodes = forest.forest_nodes(model, _model_path(spark, data_dir))
     return nodes.drop("_continuous")
 
 
 def forest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous splits of the cross-validated forest in tree walk order."""
-    model = _cross_validated(spark, data_dir).model
+    model = _cross_validated(spark, data_dir)[0]
     return forest.forest_splits(forest.forest_nodes(model, _model_path(spark, data_dir)))
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and held-out AUROC of direct forests fitted on growing prefixes."""
-    inputs = _inputs(spark, data_dir)
-    return study.learning_curve(study.fitting_rows(inputs), study.test_rows(inputs), None, forest.DIRECT_PRESET)
+def learning_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] | None = None) -> DataFrame:
+    """Training and held-out AUROC of direct forests fitted on growing prefixes.
+
+    ``sizes`` defaults to 10, 110, 210 and so on, below the number of rows.
+    """
+    test = study.test_rows(_inputs(spark, data_dir))
+    return study.learning_curve(_fitting_rows(spark, data_dir), test, sizes, forest.DIRECT_PRESET)
 
 
 def cross_validated_study(spark: SparkSession, data_dir: str) -> DataFrame:

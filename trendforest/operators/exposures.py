@@ -52,6 +52,28 @@ def clean_exposures(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def current_exposures(releases: DataFrame, current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Return ``(current, quarantined)``: the latest clean release of each county-year.
+
+    Later ``released_at`` wins, then the greater ``entry_id``; a row counts whole, with its
+    missing values.  Give the ``current`` table of earlier releases to bring it up to date:
+    releases may come in any order and more than once.
+    """
+    order = ["released_at", "entry_id"]
+    raw = drop_repeated_headers(releases.dropDuplicates(["entry_id"]))
+    keyed = raw.select("*", exposure_key("year", "state", "county").alias("key_id"), F.col("year").alias("_year_text"))
+    rows = parse_columns(keyed, EXPOSURE_TYPES, ["source_file", "state", "county", "key_id", "_year_text", *order])
+    columns = [*EXPOSURE_COLUMNS, "key_id", *order]
+    clean = rows.where(~F.col("_bad")).select(*columns)
+    if current is not None:
+        clean = clean.unionByName(current.select(*columns))
+    latest = clean.groupBy("key_id").agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_row"))
+    quarantined = rows.where(F.col("_bad")).select(
+        "source_file", "state", "county", F.col("_year_text").alias("year"), "key_id", *order
+    )
+    return latest.select("_row.*"), quarantined
+
+
 def exposure_key_rows(raw: DataFrame) -> DataFrame:
     """source_file, state, county, year and ``key_id`` of every non-header row."""
     return drop_repeated_headers(raw).select(

@@ -62,7 +62,7 @@ def categorical_features(
     rows = []
     for position, name in enumerate(columns):
         codes = maps.get(position)
-        values = [float(v) for v, _ in sorted(codes.items(), key=lambda kv: kv[1])] if codes else []
+        values = sorted(float(v) for v in codes) if codes else []
         rows.append((position, name, codes is not None, values))
     schema = T.StructType(
         [

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendforest.functions import draws
+from trendforest.operators.common import bounded_broadcast
 from trendforest.operators.ordering import global_rank
-from trendforest.operators.sampling import COPY, DRAW_ID, fold_column
+from trendforest.operators.sampling import COPY, DRAW_ID
 from trendforest.sources.schemas import SEED, TRAINING_FEATURES
 
 # The cross-validated study's one grid point, and the direct fit's preset.
@@ -76,6 +78,18 @@ def evaluator() -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", numBins=0)
 
 
+def stratified_folds(df: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``_fold`` (0 to ``folds - 1``): each label's drawn rows are dealt out in turn.
+
+    Rows are numbered in a seeded random order, so per label the folds differ by one drawn
+    row at most, and all copies of a drawn row share its fold.
+    """
+    drawn = df.select(DRAW_ID, "label").distinct().withColumn("_u", draws.uniform("fold", seed, DRAW_ID))
+    ranked = global_rank(drawn, [F.col("_u").asc(), F.col(DRAW_ID).asc()], ["label"], "_rank")
+    dealt = ranked.select(DRAW_ID, "label", F.pmod(F.col("_rank") - 1, F.lit(folds)).cast("int").alias("_fold"))
+    return df.join(bounded_broadcast(dealt), [DRAW_ID, "label"])
+
+
 def cross_validate(
     df: DataFrame,
     grid: Sequence[dict] = tuple(STUDY_GRID),
@@ -85,10 +99,10 @@ def cross_validate(
 ):
     """Cross-validate every grid point over the same folds and refit the best on all rows.
 
-    Folds come from the draw id, so the copies of one drawn row stay in one fold.  Each
+    Folds are stratified by label, and the copies of one drawn row stay in one fold.  Each
     (fold, grid point) pair is one MLlib fit on the other folds, scored by exact AUROC on
-    its fold; up to ``parallelism`` fits run at once.  A fold that received no rows (tiny
-    inputs) has no score and is left out of the mean.  Returns ``(model, results,
+    its fold; up to ``parallelism`` fits run at once.  Where a label has fewer rows than
+    there are folds, folds without it have no AUROC and are left out of the mean.  Returns ``(model, results,
     seconds)``: the refitted best forest, one row per grid point (``candidate``,
     ``avg_auroc``, ``std_auroc`` over folds, ``best``, the first on ties) and the time.
     """
@@ -96,10 +110,9 @@ def cross_validate(
     from concurrent.futures import ThreadPoolExecutor
 
     spark = df.sparkSession
-    with_folds = df.withColumn("_fold", fold_column(folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {r["_fold"]: r["n"] for r in with_folds.groupBy("_fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(sizes.values())
-    usable = [i for i in range(folds) if 0 < sizes.get(i, 0) < total]
+    with_folds = stratified_folds(df, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    held = with_folds.groupBy("_fold").agg(F.collect_set("label").alias("labels")).collect()  # one row per fold
+    usable = sorted(r["_fold"] for r in held if len(r["labels"]) == 2) if len(held) > 1 else []
     ev = evaluator()
 
     def score(task):

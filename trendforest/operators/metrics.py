@@ -166,15 +166,21 @@ def auroc(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return auroc_from_groups(score_groups(df, by), by)
 
 
-def approx_auroc(df: DataFrame, by: Sequence[str] = (), bins: int = 1 << 16) -> DataFrame:
-    """AUROC from a bounded summary: scores in [0, 1] are counted in ``bins`` equal bins.
+def approx_auroc(df: DataFrame, by: Sequence[str] = (), bins: int = 400) -> DataFrame:
+    """AUROC from a bounded summary, within ``1 / bins`` of the exact value.
 
-    Rows in one bin count as ties, so each group needs at most ``bins`` summary rows and
-    no sort of its raw scores; scores that differ by less than a bin width are the only
-    source of error.
+    Scores are binned between approximate quantiles of the group, so every bin holds about
+    as many rows wherever the scores crowd, and a score that is itself a quantile gets a bin
+    of its own.  Rows in one bin count as ties.
     """
-    binned = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1))
-    return auroc_from_groups(score_groups(df, by, binned.cast("long")), by)
+    if not by:
+        return approx_auroc(df.withColumn("_all", F.lit(0)), ["_all"], bins).drop("_all")
+    shares = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    cuts = df.groupBy(*by).agg(F.array_distinct(F.percentile_approx("score", shares, 20 * bins)).alias("_cuts"))
+    rows = df.select(*by, "label", "score").join(bounded_broadcast(cuts), list(by))
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("score")))
+    bin_ = (2 * below + F.array_contains("_cuts", F.col("score")).cast("int")).cast("long")
+    return auroc_from_groups(score_groups(rows, by, bin_), by)
 
 
 def _group_totals(groups: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -227,7 +233,7 @@ def binned_roc_curve(df: DataFrame, by: Sequence[str] = (), max_points: int = 10
     interior = curve.where(F.col("threshold").isNotNull())
     frames = curve.where(F.col("threshold").isNull())
     n_points = interior.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = interior.join(n_points, list(by))
+    keyed = interior.join(bounded_broadcast(n_points), list(by))
     b = F.greatest(F.ceil((F.col("fpr") + F.col("tpr")) * (max_points / 2.0)), F.lit(1))
     bin_id = F.when(F.col("_n") <= max_points, F.col("point").cast("long")).otherwise(b.cast("long"))
     kept = (

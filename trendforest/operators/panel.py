@@ -55,9 +55,9 @@ def county_lines(
     lines = lines.withColumn("location_key", location_key("region", "location_name")).where(
         F.col("location_key").isNotNull()
     )
-    # Repeated copies of a line are identical in every column, so an all-column distinct
-    # removes them with a hash aggregate that reuses the (source_file, location_key) shuffle.
-    return lines.repartition("source_file", "location_key").distinct()
+    # Copies of a line share file and number.  Keeping one by key, on the shuffle that the
+    # neighbour window needs anyway, lets columns that nobody reads be pruned from the scan.
+    return lines.repartition("source_file", "location_key").dropDuplicates(["source_file", "location_key", "line_no"])
 
 
 def _series_window(by: Sequence[str]) -> Window:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendforest.operators.labelled import training_rows
 from trendforest.sources.schemas import CLASS_COLUMN, FEATURE_COLUMNS
 
 
@@ -119,3 +120,12 @@ def class_balance(labelled: DataFrame, causes: DataFrame) -> DataFrame:
         positives.alias("positives"),
         F.try_divide(positives.cast("double"), rows.cast("double")).alias("share"),
     )
+
+
+def cause_rise_share_by_state(labelled: DataFrame) -> DataFrame:
+    """Per cause, state and year: complete labelled rows, how many rise, and the share."""
+    rows, _ = training_rows(labelled, keep=("cause_name", "region", "year_id"))
+    found = rows.groupBy("cause_name", F.lower("region").alias("state"), "year_id").agg(
+        F.count(F.lit(1)).alias("labelled_rows"), F.count_if(F.col(CLASS_COLUMN) == 1.0).alias("rising")
+    )
+    return found.withColumn("share", F.col("rising") / F.col("labelled_rows"))

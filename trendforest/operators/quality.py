@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendforest.operators.panel import county_lines
+from trendforest.functions.keys import period_key
+from trendforest.operators.panel import county_lines, panel_rows
 from trendforest.sources.schemas import FIRST_YEAR, LAST_YEAR
 
 
@@ -65,3 +66,17 @@ def unmatched_keys(outcome_keys: DataFrame, exposure_keys: DataFrame) -> DataFra
     )
     side = F.when(F.col("_e") == 0, F.lit("outcome_only")).when(F.col("_o") == 0, F.lit("exposure_only"))
     return sides.select("key_id", side.alias("side")).where(F.col("side").isNotNull())
+
+
+def exposure_panel_coverage(mortality: DataFrame, exposures: DataFrame) -> DataFrame:
+    """Per state and year: outcome county-years, how many find an exposure row, and the share.
+
+    Repeated panel and exposure rows count once.  States are compared without regard to case.
+    """
+    rows = panel_rows(county_lines(mortality, first=FIRST_YEAR, last=LAST_YEAR))
+    keys = rows.select(F.lower("region").alias("state"), "year_id", period_key("year_id", "location_key").alias("key_id")).distinct()
+    known = exposures.select("key_id").filter(F.col("key_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    found = keys.join(known, "key_id", "left").groupBy("state", "year_id").agg(
+        F.count(F.lit(1)).alias("county_years"), F.count("_known").alias("covered")
+    )
+    return found.withColumn("share", F.col("covered") / F.col("county_years"))

@@ -114,7 +114,3 @@ def rebalance(
     k = F.when(lab == 1.0, F.lit(1)).when(lab == 0.0, draws.poisson(F.col("_rate"), u)).otherwise(F.lit(0))
     return _repeat(occ, k).drop("_occ", "_rate")
 
-
-def fold_column(folds: int, seed: int = SEED, name: str = "_fold") -> Column:
-    """Fold number in ``[0, folds)`` from the draw id: copies of a drawn row stay together."""
-    return draws.bucket("fold", seed, folds, F.col(DRAW_ID)).alias(name)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trendforest.operators.exposures import clean_exposures
 from trendforest.operators.labelled import labelled_table, training_rows
 from trendforest.operators.panel import county_lines, outcome_panel
-from trendforest.sources.schemas import DEFAULT_CAUSE, DEFAULT_SEX, FIRST_YEAR, LAST_YEAR
+from trendforest.sources.schemas import DEFAULT_CAUSE, DEFAULT_SEX, FIRST_YEAR, LAST_YEAR, OUTCOME_COLUMNS
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -43,10 +43,14 @@ def prepare_cause_panels(
     sex: str = DEFAULT_SEX,
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
+    by: tuple[str, ...] = ("cause_name",),
 ) -> DataFrame:
-    """Panels of several causes at once (every cause when ``causes`` is None), keyed by cause."""
+    """Panels of several causes at once (every cause when ``causes`` is None), keyed by cause.
+
+    ``by`` may add columns that are constant within a cause and file, such as ``region``.
+    """
     lines = county_lines(mortality, causes=causes, sex=sex, first=first, last=last)
-    return outcome_panel(lines, first, last, by=("cause_name",))
+    return outcome_panel(lines, first, last, by=by)
 
 
 def prepare_labelled_dataset(
@@ -70,11 +74,12 @@ def prepare_cause_labelled(
     sex: str = DEFAULT_SEX,
     first: int = FIRST_YEAR,
     last: int = LAST_YEAR,
+    by: tuple[str, ...] = ("cause_name",),
 ) -> DataFrame:
     """Labelled rows of several causes in one plan: one panel shuffle, one join."""
     exposures, _ = clean_exposures(raw_exposures)
-    panel = prepare_cause_panels(mortality, causes, sex, first, last)
-    return labelled_table(exposures, panel)
+    panel = prepare_cause_panels(mortality, causes, sex, first, last, by)
+    return labelled_table(exposures, panel, tuple(c for c in by if c not in OUTCOME_COLUMNS))
 
 
 def prepare_training_table(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:

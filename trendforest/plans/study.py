@@ -44,6 +44,7 @@ def study_inputs(labelled: DataFrame, seed: int = SEED, by: Sequence[str] = (),
     The split table is written eagerly to shared storage; the rest stays lazy.
     """
     training, rejected = training_rows(labelled, keep=("key_id", *by))
+    training = written(training, "training")
     mapping = features.label_mapping(training, by=by)
     identity = [CLASS_COLUMN, *TRAINING_FEATURES, "key_id", *by]
     labelled_rows = features.index_label(training, mapping, by=by)
@@ -85,11 +86,19 @@ def study_report(scored: DataFrame, seconds: float) -> DataFrame:
     return timing.unionByName(body)
 
 
+def hold_out_scores(model, test: DataFrame) -> DataFrame:
+    """The scored test rows, computed once and written for every output that reads them."""
+    scored = forest.score_rows(model, test)
+    return written(scored.select(CLASS_COLUMN, "key_id", "label", "score", "prediction"), "scored")
+
+
 def write_study_outputs(
     out_dir: str, ranking: DataFrame, scored: DataFrame, report: DataFrame, extra: dict[str, DataFrame] | None = None
 ) -> str:
     """Write ranking ``(feature,importance)`` lines, ROC ``(fpr,tpr)`` in one file and the report.
 
+    Each table of ``extra`` becomes one more text folder under its name.
+
     Each run writes into its own new folder under ``out_dir`` and returns it.
     """
     run_dir = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
@@ -129,13 +138,14 @@ def cross_validated_study(
     inputs = study_inputs(labelled, seed)
     rows = fitting_rows(inputs)
     model, candidates, seconds = forest.cross_validate(rows, grid, folds, seed, parallelism)
-    scored = forest.score_rows(model, test_rows(inputs))
+    scored = hold_out_scores(model, test_rows(inputs))
     importances = forest.feature_importances(model)
     ranking = forest.rank_features(importances)
     report = study_report(scored, seconds)
     result = StudyResult(model, candidates, importances, ranking, scored, report, seconds, inputs)
     if out_dir is not None:
-        result.run_dir = write_study_outputs(out_dir, ranking, scored, report)
+        extra = {"parameters": forest.model_params(model), "rejected": inputs.rejected}
+        result.run_dir = write_study_outputs(out_dir, ranking, scored, report, extra)
     return result
 
 
@@ -193,11 +203,11 @@ def direct_forest_study(
     rows = fitting_rows(inputs)
     model, seconds = forest.train_forest(rows, params, seed)
     test = test_rows(inputs)
-    scored = forest.score_rows(model, test)
+    scored = hold_out_scores(model, test)
     importances = forest.feature_importances(model)
     ranking = forest.rank_features(importances)
     report = study_report(scored, seconds)
-    extra = {}
+    extra = {"rejected": inputs.rejected}
     if curve:
         extra["learning_curve"] = learning_curve(rows, test, sizes, params, seed)
     result = StudyResult(model, None, importances, ranking, scored, report, seconds, inputs)
@@ -226,8 +236,10 @@ def compare_causes(
 
     def top_two(cause):
         part = rows.where(F.col("cause_name") == cause)
-        model, _ = forest.train_forest(part, preset, seed)
-        values = model.featureImportances.toArray()
+        if part.isEmpty():  # without a rising year nothing is drawn: no feature tells anything
+            values = [0.0] * len(TRAINING_FEATURES)
+        else:
+            values = forest.train_forest(part, preset, seed)[0].featureImportances.toArray()
         ranked = sorted(range(len(values)), key=lambda i: (-values[i], i))
         first, second = ranked[0], ranked[1]
         return (cause, TRAINING_FEATURES[first], float(values[first]), TRAINING_FEATURES[second],

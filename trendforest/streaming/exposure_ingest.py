@@ -33,7 +33,10 @@ class IngestPaths:
 def exposure_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw air-quality rows of every file arriving under ``source_dir`` that matches ``glob``."""
+    """Raw air-quality rows of every file arriving under ``source_dir`` that matches ``glob``.
+
+    ``source_dir`` may be a path pattern; a match that is a folder stands for its files.
+    """
     reader = spark.readStream.schema(EXPOSURE_TEXT_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
