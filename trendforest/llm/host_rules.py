@@ -23,6 +23,8 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: A host is rejected when one of its shrunk failure rates exceeds this share.
 MAX_HOST_RATE = 0.5
+#: The prior weighs at least as much as this many documents.
+MIN_PRIOR = 10.0
 SALTS = 16
 
 #: Rules a document can fail, over the counts of :func:`measure`.
@@ -126,7 +128,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
         # Of the spread between observed rates, sampling alone explains this part.
         noise = mean * (1 - mean) * F.col("hosts") / F.col("all_docs")
         between = F.greatest(spread - noise, F.lit(1e-4))
-        strength = F.greatest(mean * (1 - mean) / between - 1, F.lit(1.0))
+        strength = F.greatest(mean * (1 - mean) / between - 1, F.lit(MIN_PRIOR))
         out = out.withColumn(f"{name}_rate", (F.col(name) + strength * mean) / (F.col("n_docs") + strength))
     return out.select("host", "n_docs", *[f"{name}_rate" for name in RULES])
 

@@ -32,7 +32,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 def line_keys(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` (a hash) and hashes of its halves.
 
-    Halves are taken for the line's own length and for one less, so that lines whose lengths
+    Halves are counted in characters, for the line's own length and for one less, so that lines whose lengths
     differ by one are cut at the same place.
     """
 
@@ -45,11 +45,13 @@ def line_keys(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 number = np.arange(len(starts)) - np.searchsorted(row, np.arange(block.rows))[row]
                 kept = ends - starts >= min_bytes
                 starts, ends, row, number = starts[kept], ends[kept], row[kept], number[kept]
+                chars = np.flatnonzero((block.data & 0xC0) != 0x80)  # where each character starts
+                first, last = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
                 columns = [byte_hashes(block.data, starts, ends)]
-                for length in (ends - starts, ends - starts - 1):
+                for length in (last - first, last - first - 1):
                     half, salt = length // 2, length.astype(np.uint64) * np.uint64(2)
-                    columns.append(mix(byte_hashes(block.data, starts, starts + half) + salt))
-                    columns.append(mix(byte_hashes(block.data, ends - half, ends) + salt + np.uint64(1)))
+                    columns.append(mix(byte_hashes(block.data, starts, chars[first + half]) + salt))
+                    columns.append(mix(byte_hashes(block.data, chars[last - half], ends) + salt + np.uint64(1)))
                 ids = batch["doc_id"].take(pa.array(row + block.first))
                 arrays = [ids, pa.array(number), *(pa.array(c.view(np.int64)) for c in columns)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "line_no", "line", *_HALVES])

@@ -118,7 +118,8 @@ def _plan(docs: DataFrame, weights: Sequence[float], max_repeats: int, block_wor
     rows = docs.withColumn("_source", key)
     targets = written(source_targets(rows.select("source", "size"), weights, max_repeats), "mix-targets")
     used = draw_slots(targets, block_words, max_repeats).groupBy("source", "block").agg(F.count(F.lit(1)).alias("times"))
-    used = used.select(key.alias("_source"), F.col("block").alias("_block"), "times")
+    # The slots come from a table of a few rows, so their number must not be guessed from its size.
+    used = used.select(key.alias("_source"), F.col("block").alias("_block"), "times").hint("merge")
     pieces = _place(rows.select("_row", "_source", "size"), block_words).join(used, ["_source", "_block"], "left")
     return rows, targets, pieces.fillna(0, ["times"])
 

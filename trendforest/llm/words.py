@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: Everything except the ASCII blanks: space, tab, newline, vertical tab, form feed, return.
