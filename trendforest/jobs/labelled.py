@@ -76,6 +76,20 @@ def prepare_labelled_dataset_table(spark: SparkSession, data_dir: str) -> DataFr
     return prepare.materialize(labelled_rows, table_path(spark, "labelled", data_dir))
 
 
+def labelled_dataset_from_csv(spark: SparkSession, state_dir: str, exposure_dir: str, multi_line: bool = True) -> DataFrame:
+    """The labelled table from delivered CSV files, written (a rerun replaces it) and read back.
+
+    ``state_dir`` holds one mortality file per state, ``exposure_dir`` the yearly air-quality
+    files, both under their original headers.
+    """
+    labelled_rows, quarantined = prepare.prepare_labelled_dataset(
+        files.read_state_csv(spark, state_dir, multi_line=multi_line),
+        files.read_exposure_csv(spark, exposure_dir, multi_line=multi_line),
+    )
+    prepare.materialize(quarantined, table_path(spark, "exposure_quarantine", exposure_dir))
+    return prepare.materialize(labelled_rows, table_path(spark, "labelled", state_dir, exposure_dir))
+
+
 def join_exposure_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure rows matched with panel rows of the same county-year."""
     clean, _ = expo.clean_exposures(tables.read_air_quality(spark, data_dir))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trendforest.config import table_path, work_dir, written
 from trendforest.operators import features, forest, sampling
-from trendforest.plans import prepare, study
+from trendforest.operators.exposures import clean_exposures
+from trendforest.plans import forecast, prepare, study
 from trendforest.sources import tables
 from trendforest.sources.schemas import CLASS_COLUMN, SEED
 
@@ -184,3 +185,25 @@ def compare_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_mortality(spark, data_dir), tables.read_air_quality(spark, data_dir)
     )
     return study.compare_causes(labelled)
+
+
+def forecast_open_county_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether mortality will rise in county-years with air quality but no known outcome yet.
+
+    Writes the forecasts and the exposure rows set aside for a missing feature; a rerun
+    replaces both.
+    """
+    mortality, air_quality = tables.read_mortality(spark, data_dir), tables.read_air_quality(spark, data_dir)
+    panel, (clean, _) = prepare.prepare_outcome_panel(mortality), clean_exposures(air_quality)
+    forest_path = _model_path(spark, data_dir)
+    fitted = forecast.fit_rise_forest(written(_training(spark, data_dir), "training"))
+    if fitted is not None:
+        fitted = forecast.saved(fitted, forest_path)
+    complete, incomplete = forecast.open_exposures(clean, panel)
+    prepare.materialize(incomplete, table_path(spark, "forecast_set_aside", data_dir))
+    return prepare.materialize(forecast.forecast(fitted, complete), table_path(spark, "forecasts", data_dir))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the AUROC of a forest fitted on earlier years only."""
+    return forecast.yearly_backtest(_labelled(spark, data_dir))

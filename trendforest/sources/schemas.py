@@ -34,6 +34,8 @@ MORTALITY_SCHEMA = T.StructType(
 
 # The 16 outcome columns the panel carries (everything but the file of origin and line number).
 OUTCOME_COLUMNS = [f.name for f in MORTALITY_SCHEMA.fields[2:]]
+# The headers they stand under in the state files.
+OUTCOME_HEADERS = {name: "FIPS" if name == "fips" else name for name in OUTCOME_COLUMNS}
 
 # Air-quality summary columns and the headers they come from, in file order.
 EXPOSURE_HEADERS = [
