@@ -160,25 +160,29 @@ def learning_curve(
     sizes: Sequence[int] | None = None,
     params: dict | None = None,
     seed: int = SEED,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Refit on growing prefixes of ``rows`` in a seeded random order; AUROC on each side.
 
     The order is a keyed draw per row; prefixes are exact (a distributed rank and a
-    filter), so no prefix is gathered in one task.
+    filter), so no prefix is gathered in one task.  Up to ``parallelism`` fits run at once.
     """
     order = F.col("_u").asc(), F.col(sampling.DRAW_ID).asc(), F.col(sampling.COPY).asc()
     keyed = rows.withColumn("_u", sampling.draws.uniform("curve", seed, sampling.DRAW_ID, sampling.COPY))
     ranked = global_rank(keyed, list(order), name="_rank").persist()
     n = ranked.count()
     chosen = curve_sizes(n) if sizes is None else list(sizes)
-    out = []
-    for size in chosen:
+
+    def measured(size: int) -> tuple[int, float, float]:
         prefix = forest.fit_layout(ranked.where(F.col("_rank") <= size).drop("_u", "_rank"))
         model, _ = forest.train_forest(prefix, params, seed)
         train_auc = metrics.auroc(forest.score_rows(model, prefix)).first()["auroc"]
         test_auc = metrics.auroc(forest.score_rows(model, test)).first()["auroc"]
         prefix.unpersist()
-        out.append((int(size), train_auc, test_auc))
+        return int(size), train_auc, test_auc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        out = list(pool.map(measured, chosen))
     ranked.unpersist()
     schema = T.StructType(
         [
