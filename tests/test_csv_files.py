@@ -4,7 +4,7 @@ import csv
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from trendforest.jobs import labelled
 from trendforest.sources import files, tables
 from trendforest.sources.schemas import EXPOSURE_HEADERS, OUTCOME_HEADERS

@@ -3,7 +3,7 @@
 import os
 import shutil
 
-from conftest import data_dir
+from helpers import data_dir
 from trendforest.jobs import evaluation, labelled, outcomes
 from trendforest.sources import tables
 

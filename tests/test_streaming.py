@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir, normalized
+from helpers import data_dir, normalized
 from trendforest.operators.exposures import clean_exposures
 from trendforest.sources import tables
 from trendforest.streaming.exposure_ingest import IngestPaths, ingest_available

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from trendforest.jobs import labelled as labelled_jobs
 from trendforest.jobs import study as jobs
 from trendforest.operators import exposures, features, forest, metrics, sampling
