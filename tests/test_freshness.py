@@ -21,11 +21,13 @@ def split_table(spark, tmp_path, name, condition):
 def test_new_state_file_reaches_the_panel(spark, tmp_path):
     first = spark.read.parquet(tables.table_location(data_dir("sf0.001"), "mortality_rates")).agg({"source_file": "min"}).first()[0]
     table, arrive = split_table(spark, tmp_path, "mortality_rates", f"source_file = '{first}'")
+    held = set(spark.sparkContext._jsc.sc().getPersistentRDDs().keys().mkString(",").split(","))  # by earlier tests
     before = outcomes.prepare_outcome_panel_table(spark, str(tmp_path)).count()
     arrive()  # copied by the operating system, not by Spark
     after = outcomes.prepare_outcome_panel_table(spark, str(tmp_path)).count()
     assert after == outcomes.prepare_outcome_panel_table(spark, data_dir("sf0.001")).count() > before
-    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
+    left = spark.sparkContext._jsc.sc().getPersistentRDDs().keys().mkString(",")
+    assert set(left.split(",")) - {""} <= held  # the job itself leaves nothing in the cache
 
 
 def test_new_predictions_reach_the_metrics(spark, tmp_path):
