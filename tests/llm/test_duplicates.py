@@ -55,6 +55,13 @@ def test_groups_match_brute_force(sample, odd):
     assert kept.columns == odd.columns and {r.doc_id for r in kept.collect()} == {1, 3, 6, 7, 8}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(5, "a b c d"), (5, "a b c d"), (5, "x y z"), (None, "a B c d"), (None, "q r s t"), (None, "q r s T"), (7, None), (None, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    assert {(r.doc_id, (r.text or "").lower()) for r in kept} == {(5, "a b c d"), (5, "x y z"), (None, "q r s t"), (7, "")}
+
+
 def test_links_join_all_close_fingerprints(spark):
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(3)]

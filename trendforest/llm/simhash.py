@@ -116,7 +116,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents whose ``doc_id`` is the smallest of their group of near duplicates."""
-    found = near_duplicates(docs, shingle, max_bits)
-    kept = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates: that with the smallest ``doc_id``.
+
+    Of rows that share both ``doc_id`` and text one stays.  Rows without a ``doc_id`` are
+    compared like all others, and stay only if no near duplicate has one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, max_bits)
+    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    rows = docs.withColumn("_key", key).join(kept, "_key", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return rows.withColumn("_copy", copy).filter("_copy = 1").select(*docs.columns)
