@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import types as T
 
+from trendforest.config import newest_run
 from trendforest.functions.parsing import parse_columns
+from trendforest.plans import prepare
 from trendforest.sources import files
 
 
@@ -28,6 +30,14 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     files.csv_round_trip(df, str(tmp_path / "csv"))
 
 
+def test_newest_run_is_the_current_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    first = prepare.materialize(spark.range(3), path)
+    prepare.materialize(spark.range(5).filter("id > 9"), path)
+    assert spark.read.parquet(newest_run(spark, path)).count() == 0
+    assert first.count() == 3
+
+
 def test_text_lines_in_order_and_no_overwrite(spark, tmp_path):
     df = spark.createDataFrame([(1.0, 2.5), (0.0, 1.0 / 3)], "c double, v double")
     out = str(tmp_path / "txt")

@@ -171,7 +171,7 @@ def write_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled table saved as headed CSV (a rerun replaces it) and read back."""
+    """The labelled table saved as headed CSV and read back."""
     return files.csv_round_trip(
         _labelled(spark, data_dir), table_path(spark, "labelled_csv", data_dir)
     )

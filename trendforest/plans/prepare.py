@@ -2,8 +2,7 @@
 
 Each builder returns one lazy plan; Catalyst pushes the cause, sex and year filters into the
 Parquet scan and prunes the columns nobody reads.  ``materialize`` writes a result to a
-shared folder and reads it back, which both satisfies "write the table; a rerun replaces
-it" and cuts the lineage of everything downstream.
+shared folder and reads it back, which also cuts the lineage of everything downstream.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendforest.config import new_run
 from trendforest.operators.exposures import clean_exposures
 from trendforest.operators.labelled import labelled_table, training_rows
 from trendforest.operators.panel import county_lines, outcome_panel
@@ -20,9 +20,13 @@ from trendforest.sources.schemas import DEFAULT_CAUSE, DEFAULT_SEX, FIRST_YEAR,
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing an earlier run) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as Parquet to a new folder under ``path`` and read it back.
+
+    The newest folder is the current table; ``config.newest_run`` finds it.
+    """
+    out = new_run(path)
+    df.write.parquet(out)
+    return df.sparkSession.read.parquet(out)
 
 
 def prepare_outcome_panel(
