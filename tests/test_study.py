@@ -59,6 +59,30 @@ def test_cross_validated_study_saves_all_it_found(spark, tmp_path):
     assert len(lines["ranking"]) == 15 and len(lines["report"]) == 15 and lines["roc"][0] == "(0.0,0.0,0)"
 
 
+def test_direct_study_measures_held_out_rows(spark, tmp_path):
+    small = {**forest.DIRECT_PRESET, "numTrees": 5}
+    result = study.direct_forest_study(labelled_rows(spark, {"a": 0.4}), str(tmp_path), small, sizes=[40])
+    assert result.ranking.orderBy("rank").first().feature == "pm25days"
+    assert metrics.auroc(result.scored).first().auroc > 0.8
+    curve = [r.value for r in spark.read.text(f"{result.run_dir}/learning_curve").collect()]
+    assert len(curve) == 1 and curve[0].startswith("[40,")
+
+
+def test_repeated_grid_settings_share_their_score(spark, monkeypatch):
+    rows = study.fitting_rows(study.study_inputs(labelled_rows(spark, {"a": 0.4})))
+    points = [("auto", 2), ("auto", 3), ("auto", 2)]
+    grid = spark.createDataFrame(
+        [(i, 2, depth, 2, 1, subset, "gini") for i, (subset, depth) in enumerate(points)],
+        "candidate_id long, max_bins int, max_depth int, num_trees int, min_instances_per_node int, "
+        "feature_subset_strategy string, impurity string",
+    )
+    monkeypatch.setattr(jobs, "_fitting_rows", lambda *_: rows)
+    monkeypatch.setattr(jobs.tables, "read_forest_grid", lambda *_: grid)
+    found = {r.candidate_id: r for r in jobs.grid_search(spark, "unused").collect()}
+    assert sorted(found) == [0, 1, 2] and found[0].mean_auroc == found[2].mean_auroc
+    assert all(0.5 < r.mean_auroc <= 1 and r.std_auroc >= 0 for r in found.values())
+
+
 def test_learning_curve_over_given_sizes(spark):
     inputs = study.study_inputs(labelled_rows(spark, {"a": 0.4}))
     curve = study.learning_curve(study.fitting_rows(inputs), study.test_rows(inputs), [20, 60], dict(forest.STUDY_GRID[0]))
