@@ -18,7 +18,7 @@ def save(rows, headers, folder, order=lambda names: names):
     folder.mkdir()
     for number, (name, own) in enumerate(sorted(by_file.items())):
         columns = order(list(headers)) if number % 2 else list(headers)
-        with open(folder / f"{name}.csv", "w", newline="") as out:
+        with open(folder / (name if name.lower().endswith(".csv") else f"{name}.csv"), "w", newline="") as out:
             writer = csv.writer(out, lineterminator="\n")
             writer.writerow([headers[c] for c in columns])
             writer.writerows([["" if row[c] is None else row[c] for c in columns] for row in own])
@@ -49,5 +49,8 @@ def test_quoted_fields_and_missing_columns(spark, tmp_path):
     rows = files.scan_csv_glob(spark, str(tmp_path), headers).orderBy("source_file", "line_no").collect()
     assert [(r.name, r.days) for r in rows] == [('x, "y"\nz', " 1 "), (None, ""), ("b", "2")]
     assert files.scan_csv_glob(spark, str(tmp_path), headers, "c*.csv").count() == 0
+    for read in (files.read_state_csv, files.read_exposure_csv):
+        with pytest.raises(FileNotFoundError, match="no file"):
+            read(spark, str(tmp_path), "c*.csv")
     with pytest.raises(tables.SchemaMismatch, match="b.csv: missing column Other"):
         files.scan_csv_glob(spark, str(tmp_path), {"other": "Other"})
