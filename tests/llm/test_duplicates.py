@@ -98,12 +98,12 @@ def test_repeated_lines_match_brute_force(spark, odd):
                 at = rng.randrange(len(line))
                 line[at : at + rng.choice([0, 1])] = rng.choice(["", "a", "ñ"])
             lines.append("".join(line))
-        rows.append((i, "\n".join([*lines, "", "short"])))
+        rows.append((i, "\n".join([*lines, "", " \t", "short", f"shor{i % 10}"])))
     seen, expected = [], {}
     for i, text in rows:
         for number, line in enumerate(text.split("\n")):
-            if len(line.encode()) >= 20:
-                if any(one_edit(line, s) for s in seen):
+            if line.strip():
+                if line in seen or len(line.encode()) >= 20 and any(one_edit(line, s) for s in seen if len(s.encode()) >= 20):
                     expected.setdefault(i, []).append(number)
                 seen.append(line)
     docs = spark.createDataFrame([*rows, (98, None), (99, "")], "doc_id long, text string")

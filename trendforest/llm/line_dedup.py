@@ -1,13 +1,16 @@
 """Repeated and nearly repeated lines across a corpus; the earliest of them stays.
 
 Two lines within one edit (a character inserted, deleted or replaced) become equal when the
-right character is deleted.  So every line is expanded into its deletion neighbourhood, the
+right character is deleted.  So every line of some length is expanded into its deletion neighbourhood, the
 hashes of all strings with one character left out, and equal hashes are joined.  Lines that
 meet are compared in full.
 
 The neighbourhood is as large as the line, so lines that cannot have a partner are set aside
 first: an edit leaves one half of a line untouched, and a line that shares neither half with
 another distinct line has none.
+
+In a short line one edit can change all that it says, as in a number or a name.  Short lines
+are therefore repeated only by equal ones.
 """
 
 from __future__ import annotations
@@ -20,20 +23,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendforest.config import written
-from trendforest.llm.words import byte_hashes, blocks, mix, prefix_hashes
+from trendforest.llm.words import NOT_BLANK, byte_hashes, blocks, mix, prefix_hashes
 from trendforest.operators.common import bounded_broadcast
 
-#: Shorter lines are left alone: equal ones are often no repetition of content.
-MIN_BYTES = 20
+#: Shorter lines are left alone.  Blank lines always are: they only set paragraphs apart.
+MIN_BYTES = 1
+#: Shorter lines are compared for equality only.
+NEAR_BYTES = 20
 _HALVES = ["k0", "k1", "k2", "k3"]
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
 def line_keys(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` (a hash) and hashes of its halves.
+    """``doc_id``, ``line_no`` (from 0), ``line`` (a hash) and hashes of its halves, for lines that are not blank.
 
     Halves are counted in characters, for the line's own length and for one less, so that lines whose lengths
-    differ by one are cut at the same place.
+    differ by one are cut at the same place.  They are null for lines under ``NEAR_BYTES``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,17 +48,18 @@ def line_keys(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 starts = np.concatenate(([0], ends[:-1] + 1))
                 row = block.row_of(starts)
                 number = np.arange(len(starts)) - np.searchsorted(row, np.arange(block.rows))[row]
-                kept = ends - starts >= min_bytes
+                kept = (ends - starts >= min_bytes) & np.logical_or.reduceat(NOT_BLANK[block.data], starts)
                 starts, ends, row, number = starts[kept], ends[kept], row[kept], number[kept]
                 chars = np.flatnonzero((block.data & 0xC0) != 0x80)  # where each character starts
                 first, last = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
-                columns = [byte_hashes(block.data, starts, ends)]
+                columns, short = [byte_hashes(block.data, starts, ends)], ends - starts < NEAR_BYTES
                 for length in (last - first, last - first - 1):
                     half, salt = length // 2, length.astype(np.uint64) * np.uint64(2)
                     columns.append(mix(byte_hashes(block.data, starts, chars[first + half]) + salt))
                     columns.append(mix(byte_hashes(block.data, chars[last - half], ends) + salt + np.uint64(1)))
                 ids = batch["doc_id"].take(pa.array(row + block.first))
-                arrays = [ids, pa.array(number), *(pa.array(c.view(np.int64)) for c in columns)]
+                line, *halves = (c.view(np.int64) for c in columns)
+                arrays = [ids, pa.array(number), pa.array(line), *(pa.array(h, mask=short) for h in halves)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "line_no", "line", *_HALVES])
 
     rows = docs.select("doc_id", "text")
@@ -84,7 +90,7 @@ def deletion_neighbourhood(lines: DataFrame) -> DataFrame:
 
 def near_lines(distinct: DataFrame, docs: DataFrame) -> DataFrame:
     """``line`` of every distinct line with an earlier one exactly one edit away."""
-    halves = distinct.select("line", "place", F.explode(F.array(*_HALVES)).alias("half"))
+    halves = distinct.filter(F.col(_HALVES[0]).isNotNull()).select("line", "place", F.explode(F.array(*_HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     paired = halves.join(bounded_broadcast(shared), "half").select("line", "place").distinct()
     wanted = bounded_broadcast(paired.select("line", "place", F.col("place.doc_id").alias("_id"), F.col("place.line_no").alias("_no")))
@@ -110,7 +116,7 @@ def repeated_lines(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``doc_id`` and ``repeated``, the numbers of its lines that an earlier line repeats.
 
     Documents come in the order of ``doc_id``, lines in that of the text; a line is repeated
-    if an earlier one equals it or is one edit away.  Rows with the same ``doc_id`` and text
+    if an earlier one equals it or, from ``NEAR_BYTES`` on, is one edit away.  Rows with the same ``doc_id`` and text
     count as one document.  Documents without such lines are left out.
     """
     lines = written(line_keys(docs, min_bytes), "lines")
