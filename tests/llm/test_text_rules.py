@@ -42,6 +42,16 @@ def test_bad_host_is_rejected_and_small_one_is_not(spark):
     assert found[1000].host_rejected and not found[1000].base_failed
 
 
+def test_junk_in_a_good_host_is_rejected(spark):
+    good = "some plain words that make a clean document of more than twenty words in all so that no rule fails here today {}"
+    # Made-up junk: many symbols, a repeated line between others, words of one letter.
+    junk = ["so### many$$$ signs%%% " * 2 + good, "\n".join([good, *["again"] * 7]), " ".join("abcdefghijklmnopqrstuvwxyz")]
+    rows = [(i, good.format(i), f"host{i % 4}") for i in range(400)] + [(1000 + i, text, f"host{i}") for i, text in enumerate(junk)]
+    found = host_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.host_rejected or r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {1000, 1001, 1002}
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     text = rng.integers(1, 5, 400)

@@ -3,7 +3,9 @@
 Each document is measured once and held against simple rules.  Rule failures are summed per
 host, each host's failure rate is shrunk towards the corpus by a beta prior fitted to all
 hosts, and documents of hosts whose shrunk rate is too high are rejected along with the
-documents that fail a base rule themselves.
+documents that fail a base rule themselves.  A failure of another rule is weighed together
+with the host's rate: the further a document exceeds the rule, the less its host's good
+record excuses it.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ RULES = {
     "odd_words": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 15 * n_words)",
 }
 BASE_RULES = ("short", "repetitive")
+#: For each other rule, the share of what a failing document has that the rule would allow.
+ALLOWED = {
+    "symbols": "n_words / (n_symbols * 10)",
+    "repeated_lines": "n_words / (n_dup_lines * 30)",
+    "odd_words": "least(word_chars / (2 * n_words), 15 * n_words / word_chars)",
+}
 
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS.encode(), np.uint8))
 _STARTS_CHARACTER_IN_WORD = NOT_BLANK & ((np.arange(256) & 0xC0) != 0x80)
@@ -136,8 +144,10 @@ def host_rates(measured: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Counts and verdicts of every document: ``base_failed``, ``host_rejected``, ``kept``.
 
-    ``kept`` is false for documents that are short or repetitive and for all documents of a
-    rejected host.  Repeated rows are judged alike; an empty table gives an empty result.
+    ``kept`` is false for documents that are short or repetitive, for all documents of a
+    rejected host, and for documents whose own failures and host's rate together exceed
+    ``max_rate``.  They are joined like independent chances: a document with twice what a rule
+    allows counts one half by itself, so any host's rate tips it over the default.  Repeated rows are judged alike; an empty table gives an empty result.
     """
     measured = written(measure(docs, host), "measured")
     worst = F.greatest(*[F.col(f"{name}_rate") for name in RULES])
@@ -149,7 +159,13 @@ def judge(docs: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE
     salted = measured.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
     same = F.col("host").eqNullSafe(F.col("_host")) & (salted["_salt"] == verdicts["_salt"])
     base = F.expr(" or ".join(f"({RULES[name]})" for name in BASE_RULES))
+    # What speaks for the document: its host's good record, less for every rule it fails.
+    good = 1 - F.col("host_rate")
+    for name, allowed in ALLOWED.items():
+        good = good * F.when(F.expr(RULES[name]), F.expr(allowed)).otherwise(1.0)
+    fails = F.expr(" or ".join(f"({RULES[name]})" for name in ALLOWED))
+    rejected = F.col("host_rejected") | (fails & (1 - good > max_rate))
     return salted.join(verdicts, same).select(
-        "doc_id", *COUNTS, base.alias("base_failed"), (~base & ~F.col("host_rejected")).alias("kept"),
+        "doc_id", *COUNTS, base.alias("base_failed"), (~base & ~rejected).alias("kept"),
         "host", "host_rejected", "host_rate",
     )
