@@ -43,6 +43,13 @@ def test_mix_meets_targets(spark, sample, odd):
     assert mixing.mixed_documents(odd.limit(0)).count() == 0
 
 
+def test_small_sources_give_all_they_may(spark):
+    sizes = {"large": 20_000, "one": 1, "some": 21, "two blocks": 130}
+    docs = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    taken = {r["size"]: r.taken for r in mixing.mix_sources(docs).collect()}
+    assert [taken[n] for n in (1, 21, 130)] == [3, 63, 390]
+
+
 def test_permutation_maps_a_range_onto_itself(spark):
     for size in (1, 2, 97):
         mixed = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(3)).alias("x")).collect()

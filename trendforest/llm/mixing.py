@@ -93,10 +93,13 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeats:
     """``source``, ``block``, ``shard`` and ``slot`` of every block that the mix uses.
 
     All slots are numbered; a permutation of the numbers deals them to the sources.  The
-    slots of one source are made in chunks, so a large source spreads over many tasks.
+    slots of one source are made in chunks, so a large source spreads over many tasks.  A
+    source whose target is all it may give uses every block ``max_repeats`` times, its short
+    last one included; other targets are rounded to whole blocks.
     """
     has = F.ceil(F.col("source_size") / block_words)
-    wanted = F.least(F.round(F.col("target") / block_words).cast("long"), has * max_repeats)
+    most, full = has * max_repeats, F.col("target") >= F.col("source_size") * max_repeats
+    wanted = F.when(full, most).otherwise(F.least(F.round(F.col("target") / block_words).cast("long"), most))
     order = Window.orderBy(F.col("source").asc_nulls_last())
     plan = targets.select("source", has.alias("_has"), wanted.alias("_wanted")).select(
         "*", (F.sum("_wanted").over(order) - F.col("_wanted")).alias("_before"), F.sum("_wanted").over(Window.partitionBy()).alias("_all")
