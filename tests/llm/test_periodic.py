@@ -25,8 +25,8 @@ def collapsed(words, runs):
     return " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
-def check(docs):
-    rows = periodic.collapse_runs(docs).collect()
+def check(docs, stride=periodic.STRIDE):
+    rows = periodic.collapse_runs(docs, stride).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert len(rows) == docs.count()
     for r in rows:
@@ -57,12 +57,12 @@ def test_runs_match_brute_force(spark, sample):
     check(sample.limit(60))
 
 
-def test_runs_are_stitched_over_tiles(spark, monkeypatch):
-    for name, value in {"STRIDE": 32, "OVERLAP": 16, "SHARED": 1, "WORDS_AT_ONCE": 100}.items():
-        monkeypatch.setattr(periodic, name, value)
+def test_runs_are_stitched_over_tiles(spark):
     rng = random.Random(8)
     texts = made_up_texts(rng, 20, 700) + ["same " * 900, "a b c " * 250]
-    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    check(docs, stride=32)
+    check(docs, stride=64)
 
 
 def test_odd_rows(spark, odd):

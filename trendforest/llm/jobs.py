@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendforest.llm import (
-    curve_shards, decontamination, host_rules, line_dedup, mixing, pitman_yor, quality, simhash, surrogates, toxicity,
+    copied, curve_shards, decontamination, host_rules, line_dedup, mixing, pitman_yor, quality, simhash, surrogates, toxicity,
 )
 
 SHARDS = 40
@@ -100,3 +100,9 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that an earlier line of the corpus repeats."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def uncopied_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document are copied from smaller ids, and a checksum of the others."""
+    kept = copied.drop_copied(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -28,24 +28,27 @@ from trendforest.llm.words import blocks, byte_hashes, find_words, mix, prefix_h
 
 MIN_WORDS = 6
 MIN_PERIODS = 4
-#: Words from one tile to the next and words that neighbours share, for the octaves up to SHARED.
-STRIDE, OVERLAP = 1 << 15, 1 << 13
-SHARED = 10
+#: Words from one tile to the next in the lower octaves, a power of two; neighbours share a quarter as many more.
+STRIDE = 1 << 15
 #: Words solved at once; a wider tile is solved alone.
 WORDS_AT_ONCE = 1 << 17
 _TILE = "key binary, low int, high int, start long, words binary"
 
 
-def _layout(n: int) -> Iterator[tuple[int, int, int, int]]:
-    """First and last octave, start and end of every tile of a document of ``n`` words."""
-    low, high, scale = 0, SHARED, 1
+def _layout(n: int, stride: int) -> Iterator[tuple[int, int, int, int]]:
+    """First and last octave, start and end of every tile of a document of ``n`` words.
+
+    Neighbours share eight times the least period of the last octave: enough for a run to be
+    found on both sides.
+    """
+    low, high = 0, stride.bit_length() - 6
     while n >= max(MIN_WORDS, MIN_PERIODS << low):
-        for start in range(0, max(1, n - OVERLAP * scale), STRIDE * scale):
-            yield low, high, start, min(n, start + (STRIDE + OVERLAP) * scale)
-        low, high, scale = high + 1, high + 1, scale * 2
+        for start in range(0, max(1, n - stride // 4), stride):
+            yield low, high, start, min(n, start + stride + stride // 4)
+        low, high, stride = high + 1, high + 1, stride * 2
 
 
-def explode_tiles(docs: DataFrame) -> DataFrame:
+def explode_tiles(docs: DataFrame, stride: int = STRIDE) -> DataFrame:
     """The tiles of every text: ``words`` holds a number for each word, equal for equal words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +60,7 @@ def explode_tiles(docs: DataFrame) -> DataFrame:
                 tiles = [
                     (i, *place, numbers[a + place[2] : a + place[3]].tobytes())
                     for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist()))
-                    for place in _layout(b - a)
+                    for place in _layout(b - a, stride)
                 ]
                 if tiles:
                     row, low, high, start, _, words = map(list, zip(*tiles))
@@ -169,28 +172,28 @@ def stitch(parts: DataFrame) -> DataFrame:
     return least.groupBy("key").agg(F.array_sort(F.collect_list(run)).alias("runs"))
 
 
-def find_runs(docs: DataFrame) -> DataFrame:
+def find_runs(docs: DataFrame, stride: int = STRIDE) -> DataFrame:
     """``docs`` and ``runs``: the periodic runs of each ``text``, by start and then period.
 
     ``start`` counts words from 0, ``length`` and ``period`` are in words; the period is the
     smallest of the stretch.  Null and empty texts have none.  A column ``runs`` is replaced.
     Tiles are solved where their document is read, except those of long documents, which are
-    dealt out over all tasks.
+    dealt out over all tasks.  ``stride`` (32 or more) changes the tiles, not the result.
     """
     rows = docs.drop("runs")
-    long = F.octet_length("text") >= 2 * (STRIDE + OVERLAP)  # shorter texts fit into one tile
-    tiles = explode_tiles(rows.filter(~long))
-    tiles = tiles.union(explode_tiles(rows.filter(long)).repartition("key", "low", "start"))
+    long = F.octet_length("text") >= 2 * (stride + stride // 4)  # shorter texts fit into one tile
+    tiles = explode_tiles(rows.filter(~long), stride)
+    tiles = tiles.union(explode_tiles(rows.filter(long), stride).repartition("key", "low", "start"))
     runs = stitch(solve_tiles(tiles)).withColumnRenamed("key", "_key")
     found = rows.withColumn("_text_key", text_key()).join(runs, F.col("_text_key") == F.col("_key"), "left")
     none = F.array().cast("array<struct<start: bigint, length: bigint, period: bigint>>")
     return found.select(*[rows[c] for c in rows.columns], F.coalesce("runs", none).alias("runs"))
 
 
-def collapse_runs(docs: DataFrame) -> DataFrame:
+def collapse_runs(docs: DataFrame, stride: int = STRIDE) -> DataFrame:
     """``docs`` with only the first period of every run left in ``text``, and its ``runs``.
 
     The words that stay are joined by single spaces.  Adds ``n_words`` and ``n_removed``.
     """
     again = F.transform("runs", lambda r: F.struct((r["start"] + r["period"]).alias("start"), (r["start"] + r["length"]).alias("end")))
-    return cut_words(find_runs(docs).withColumn("_again", again), "_again")
+    return cut_words(find_runs(docs, stride).withColumn("_again", again), "_again")
