@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import data_dir, normalized
 from trendforest.jobs import labelled as labelled_jobs
 from trendforest.jobs import study as jobs
 from trendforest.operators import exposures, features, forest, metrics, sampling
 from trendforest.plans import study
-from trendforest.sources import tables
+from trendforest.sources import files, tables
+from trendforest.sources.tables import SchemaMismatch
 from trendforest.sources.schemas import CLASS_COLUMN, FEATURE_NAMES, TRAINING_FEATURES
 
 
@@ -56,7 +57,12 @@ def test_cross_validated_study_saves_all_it_found(spark, tmp_path):
              for name in ("rejected", "parameters", "ranking", "report", "roc")}
     assert lines["rejected"] == ["[gap]"]
     assert "[numTrees,8]" in lines["parameters"] and len(lines["parameters"]) == 6
-    assert len(lines["ranking"]) == 15 and len(lines["report"]) == 15 and lines["roc"][0] == "(0.0,0.0,0)"
+    ranking = result.ranking.orderBy("rank").collect()
+    assert lines["ranking"] == [f"({r.feature},{r.importance})" for r in ranking]
+    assert lines["roc"][0] == "(0.0,0.0)" and lines["roc"][-1] == "(1.0,1.0)"
+    report = ["null" if v is None else str(v) for r in result.report.orderBy("position").collect() for v in r]
+    assert lines["report"][:15] == ["[" + ",".join(report[i : i + 5]) + "]" for i in range(0, 75, 5)]
+    assert len(lines["report"]) == 21 and "[16,numTrees,null,null,8]" in lines["report"]
 
 
 def test_direct_study_measures_held_out_rows(spark, tmp_path):
@@ -66,6 +72,35 @@ def test_direct_study_measures_held_out_rows(spark, tmp_path):
     assert metrics.auroc(result.scored).first().auroc > 0.8
     curve = [r.value for r in spark.read.text(f"{result.run_dir}/learning_curve").collect()]
     assert len(curve) == 1 and curve[0].startswith("[40,")
+    assert any("numTrees" in r.value for r in spark.read.text(f"{result.run_dir}/report").collect())
+
+
+def test_one_sided_rows_have_no_auroc(spark):
+    rows = study.fitting_rows(study.study_inputs(labelled_rows(spark, {"a": 0.4})))
+    never = rows.where("label = 0.0")
+    curve = study.learning_curve(never, study.test_rows(study.study_inputs(labelled_rows(spark, {"a": 0.4}))), [10], dict(forest.STUDY_GRID[0]))
+    only = curve.first()
+    assert only.train_auroc is None and only.test_auroc == 0.5
+    single = never.unionByName(rows.where("label = 1.0").limit(1))
+    model, candidates, _ = forest.cross_validate(single, folds=3)
+    assert model.numClasses == 2 and candidates.first().avg_auroc is None and candidates.first().best
+
+
+def test_study_from_a_saved_csv(spark, tmp_path):
+    rows = labelled_rows(spark, {"a": 0.4}).withColumn("note", F.lit('a "quoted", text\nover two lines'))
+    gap = rows.limit(1).withColumn(FEATURE_NAMES[0][0], F.lit(None).cast("long")).withColumn("key_id", F.lit("gap"))
+    rows = rows.unionByName(gap)
+    files.write_csv(rows.select("note", *reversed(rows.drop("note").columns)), str(tmp_path / "saved"))
+    read = files.read_training_csv(spark, str(tmp_path / "saved"))
+    assert normalized(read.drop("key_id").collect()) == normalized(rows.select(read.drop("key_id").columns).select([F.col(c).cast("double") for c in read.columns[1:]]).collect())
+    got, want = (study.cross_validated_study(r, folds=3).report.where("position > 1") for r in (read, rows))
+    assert normalized(got.collect()) == normalized(want.collect())
+    files.write_csv(rows.withColumn(FEATURE_NAMES[1][0], F.lit("12 days")), str(tmp_path / "bad"))
+    with pytest.raises(Exception, match="is not a number: 12 days"):
+        files.read_training_csv(spark, str(tmp_path / "bad")).collect()
+    files.write_csv(rows.drop("class"), str(tmp_path / "short"))
+    with pytest.raises(SchemaMismatch, match="class"):
+        files.read_training_csv(spark, str(tmp_path / "short"))
 
 
 def test_repeated_grid_settings_share_their_score(spark, monkeypatch):

@@ -12,7 +12,7 @@ from trendforest.config import table_path, work_dir, written
 from trendforest.operators import features, forest, sampling
 from trendforest.operators.exposures import clean_exposures
 from trendforest.plans import forecast, prepare, study
-from trendforest.sources import tables
+from trendforest.sources import files, tables
 from trendforest.sources.schemas import CLASS_COLUMN, SEED
 
 
@@ -139,9 +139,12 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the cross-validated forest."""
-    model, _ = _cross_validated(spark, data_dir)
-    scored = forest.score_rows(model, study.test_rows(_inputs(spark, data_dir)))
+    """Test rows scored by a forest that is cross-validated and fitted on the training side alone."""
+    inputs = _inputs(spark, data_dir)
+    rows = study.fitting_rows(inputs)
+    model, _, _ = forest.cross_validate(rows)
+    rows.unpersist()
+    scored = forest.score_rows(model, study.test_rows(inputs))
     return scored.select("key_id", "label", "score", "prediction")
 
 
@@ -161,10 +164,10 @@ def forest_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] | None = None) -> DataFrame:
     """Training and held-out AUROC of direct forests fitted on growing prefixes.
 
-    ``sizes`` defaults to 10, 110, 210 and so on, below the number of rows.
+    The prefixes are drawn from the training side alone.  ``sizes`` defaults to 10, 110, 210 and so on, below the number of rows.
     """
-    test = study.test_rows(_inputs(spark, data_dir))
-    return study.learning_curve(_fitting_rows(spark, data_dir), test, sizes, forest.DIRECT_PRESET)
+    inputs = _inputs(spark, data_dir)
+    return study.learning_curve(study.fitting_rows(inputs), study.test_rows(inputs), sizes, forest.DIRECT_PRESET)
 
 
 def cross_validated_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +176,11 @@ def cross_validated_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report
 
 
+def study_from_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The cross-validated study of a labelled table saved as headed CSV; its report rows."""
+    return study.cross_validated_study(files.read_training_csv(spark, path), out_dir=f"{work_dir(spark)}/studies").report
+
+
 def direct_forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct-fit variant with a learning curve; its report rows."""
     result = study.direct_forest_study(_labelled(spark, data_dir), out_dir=f"{work_dir(spark)}/studies")

@@ -9,6 +9,7 @@ the same forest on every run.
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -65,11 +66,16 @@ def classifier(params: dict, seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **params)
 
 
+def fit(df: DataFrame, params: dict, seed: int = SEED) -> RandomForestClassificationModel:
+    """Fit one forest that knows both labels, also when the rows hold only one of them."""
+    both = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0.0", "1.0"]}}
+    return classifier(params, seed).fit(df.withMetadata("label", both))
+
+
 def train_forest(df: DataFrame, params: dict | None = None, seed: int = SEED) -> tuple[RandomForestClassificationModel, float]:
     """Fit one forest; returns the model and the fit time in seconds."""
-    rf = classifier(dict(DIRECT_PRESET if params is None else params), seed)
     start = time.perf_counter()
-    model = rf.fit(df)
+    model = fit(df, dict(DIRECT_PRESET if params is None else params), seed)
     return model, time.perf_counter() - start
 
 
@@ -101,9 +107,9 @@ def cross_validate(
 
     Folds are stratified by label, and the copies of one drawn row stay in one fold.  Each
     (fold, grid point) pair is one MLlib fit on the other folds, scored by exact AUROC on
-    its fold; up to ``parallelism`` fits run at once.  Where a label has fewer rows than
-    there are folds, folds without it have no AUROC and are left out of the mean.  Returns ``(model, results,
-    seconds)``: the refitted best forest, one row per grid point (``candidate``,
+    its fold; up to ``parallelism`` fits run at once.  A fold counts only if it holds both
+    labels and the other folds do too; without such a fold there is no AUROC, and the first
+    grid point is refitted.  Returns ``(model, results, seconds)``: the refitted best forest, one row per grid point (``candidate``,
     ``avg_auroc``, ``std_auroc`` over folds, ``best``, the first on ties) and the time.
     """
     import statistics
@@ -112,14 +118,15 @@ def cross_validate(
     spark = df.sparkSession
     with_folds = stratified_folds(df, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
     held = with_folds.groupBy("_fold").agg(F.collect_set("label").alias("labels")).collect()  # one row per fold
-    usable = sorted(r["_fold"] for r in held if len(r["labels"]) == 2) if len(held) > 1 else []
+    holding = Counter(label for r in held for label in r["labels"])
+    usable = sorted(r["_fold"] for r in held if len(r["labels"]) == 2 and min(holding.values()) > 1)
     ev = evaluator()
 
     def score(task):
         fold, point = task
         train = with_folds.where(F.col("_fold") != fold)
         valid = with_folds.where(F.col("_fold") == fold)
-        model = classifier(dict(grid[point]), seed).fit(train)
+        model = fit(train, dict(grid[point]), seed)
         return fold, point, ev.evaluate(model.transform(valid))
 
     start = time.perf_counter()
@@ -131,7 +138,7 @@ def cross_validate(
     std = [statistics.pstdev(per_point[p]) if per_point[p] else None for p in range(len(grid))]
     ranked = [i for i in range(len(grid)) if avg[i] is not None]
     best = max(ranked, key=lambda i: (avg[i], -i)) if ranked else 0
-    model = classifier(dict(grid[best]), seed).fit(df)
+    model = fit(df, dict(grid[best]), seed)
     seconds = time.perf_counter() - start
     with_folds.unpersist()
     rows = [(i + 1, avg[i], std[i], i == best) for i in range(len(grid))]

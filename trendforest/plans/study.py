@@ -66,6 +66,7 @@ def test_rows(inputs: StudyInputs) -> DataFrame:
     return features.assemble_features(inputs.test)
 
 
+REPORT_LINES = 15
 _REPORT = T.StructType(
     [
         T.StructField("position", T.IntegerType()),
@@ -93,22 +94,24 @@ def hold_out_scores(model, test: DataFrame) -> DataFrame:
 
 
 def write_study_outputs(
-    out_dir: str, ranking: DataFrame, scored: DataFrame, report: DataFrame, extra: dict[str, DataFrame] | None = None
+    out_dir: str, ranking: DataFrame, scored: DataFrame, report: DataFrame, parameters: DataFrame,
+    extra: dict[str, DataFrame] | None = None,
 ) -> str:
     """Write ranking ``(feature,importance)`` lines, ROC ``(fpr,tpr)`` in one file and the report.
 
-    Each table of ``extra`` becomes one more text folder under its name.
+    The report ends with the model's ``parameters``, which also get a folder of their own.  Each table of ``extra`` becomes one more text folder under its name.
 
     Each run writes into its own new folder under ``out_dir`` and returns it.
     """
     run_dir = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}"
-    files.write_text(ranking.select("feature", "importance", "rank"), f"{run_dir}/ranking",
-                     order_by=["rank"], brackets="()")
+    files.write_text(ranking, f"{run_dir}/ranking", ["rank"], brackets="()", columns=["feature", "importance"])
     curve = metrics.roc_curve(scored.withColumn("_run", F.lit(0)), ["_run"])
-    files.write_text(curve.select("fpr", "tpr", "point"), f"{run_dir}/roc",
-                     order_by=["point"], single_file=True, brackets="()")
-    files.write_text(report, f"{run_dir}/report", order_by=["position"], single_file=True)
-    for name, df in (extra or {}).items():
+    files.write_text(curve, f"{run_dir}/roc", ["point"], single_file=True, brackets="()", columns=["fpr", "tpr"])
+    lines = report.withColumn("value", F.col("value").cast("string")).unionByName(
+        parameters.select(F.lit(REPORT_LINES + 1).alias("position"), F.col("param").alias("metric"), "value"), allowMissingColumns=True
+    )
+    files.write_text(lines, f"{run_dir}/report", ["position", "metric"], single_file=True)
+    for name, df in {"parameters": parameters, **(extra or {})}.items():
         files.write_text(df, f"{run_dir}/{name}", single_file=True)
     return run_dir
 
@@ -144,8 +147,8 @@ def cross_validated_study(
     report = study_report(scored, seconds)
     result = StudyResult(model, candidates, importances, ranking, scored, report, seconds, inputs)
     if out_dir is not None:
-        extra = {"parameters": forest.model_params(model), "rejected": inputs.rejected}
-        result.run_dir = write_study_outputs(out_dir, ranking, scored, report, extra)
+        extra = {"rejected": inputs.rejected}
+        result.run_dir = write_study_outputs(out_dir, ranking, scored, report, forest.model_params(model), extra)
     return result
 
 
@@ -216,7 +219,7 @@ def direct_forest_study(
         extra["learning_curve"] = learning_curve(rows, test, sizes, params, seed)
     result = StudyResult(model, None, importances, ranking, scored, report, seconds, inputs)
     if out_dir is not None:
-        result.run_dir = write_study_outputs(out_dir, ranking, scored, report, extra)
+        result.run_dir = write_study_outputs(out_dir, ranking, scored, report, forest.model_params(model), extra)
     return result
 
 
