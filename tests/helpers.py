@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["mortality_rates", "air_quality_annual", "holdout_predictions", "forest_grid"]
+TABLES = ["mortality_rates", "air_quality_annual", "air_quality_releases", "holdout_predictions", "forest_grid"]
 
 
 def data_root() -> str:

@@ -3,10 +3,9 @@
 import pytest
 from pyspark.sql import types as T
 
-from trendforest.config import newest_run
 from trendforest.functions.parsing import parse_columns
 from trendforest.plans import prepare
-from trendforest.sources import files
+from trendforest.sources import files, versions
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
@@ -27,14 +26,15 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     df = spark.createDataFrame(rows, schema)
     back = files.csv_round_trip(df, str(tmp_path / "csv"))
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
-    files.csv_round_trip(df, str(tmp_path / "csv"))
+    files.csv_round_trip(df.limit(1), str(tmp_path / "csv"))
+    assert files.read_csv_table(spark, str(tmp_path / "csv")).count() == 1
 
 
 def test_newest_run_is_the_current_table(spark, tmp_path):
     path = str(tmp_path / "table")
     first = prepare.materialize(spark.range(3), path)
     prepare.materialize(spark.range(5).filter("id > 9"), path)
-    assert spark.read.parquet(newest_run(spark, path)).count() == 0
+    assert versions.read_table(spark, path).count() == 0
     assert first.count() == 3
 
 

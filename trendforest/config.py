@@ -8,7 +8,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "spark.trendforest.work.dir"
 
@@ -57,7 +56,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def table_path(spark: SparkSession, name: str, *identity: object) -> str:
     """Stable path of a written table; the same inputs and parameters give the same path.
 
-    Each run writes a folder of its own under it (:func:`new_run`).
+    Tables there are written and read with ``sources.versions``.
     """
     token = hashlib.sha1(repr(identity).encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/{name}/{token}"
@@ -66,21 +65,11 @@ def table_path(spark: SparkSession, name: str, *identity: object) -> str:
 def new_run(path: str) -> str:
     """A new folder under ``path`` for what this run writes there.
 
-    Names ascend in time, so the newest run replaces earlier ones for :func:`newest_run`
-    while a reader of an earlier one is not disturbed.  Nothing is deleted.
+    Names ascend in time.  Nothing is deleted.
     """
     return f"{path.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def newest_run(spark: SparkSession, path: str) -> str:
-    """The folder of the latest run that wrote files under ``path``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    newest = files.select(F.max(F.expr("substring_index(path, '/', -2)")).alias("file")).first()["file"]
-    if newest is None:
-        raise FileNotFoundError(f"no run has written to {path}")
-    return f"{path.rstrip('/')}/{newest.partition('/')[0]}"
-
-
 def local_session(app_name: str = "trendforest", cores: int = 8, shuffle_partitions: int = 8):
     """A local session with the settings the library is tuned for (tests and examples)."""
     builder = (

@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendforest.config import table_path
+from trendforest.config import table_path, written
 from trendforest.functions.keys import exposure_key
 from trendforest.operators import exposures as expo
-from trendforest.operators import filters, labelled, profiles, quality
+from trendforest.operators import filters, labelled, matching, profiles, quality
 from trendforest.plans import prepare
-from trendforest.sources import files, tables
+from trendforest.sources import files, tables, versions
 from trendforest.sources.schemas import CLASS_COLUMN
 
 
@@ -105,6 +105,19 @@ def unmatched_outcome_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_keys(panel.select("key_id"), clean.select("key_id"))
 
 
+def recover_unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties that the study loses because the two sides name them differently.
+
+    Writes the matched names and the labelled rows that the matches add.
+    """
+    clean, _ = expo.clean_exposures(tables.read_air_quality(spark, data_dir))
+    panel = written(prepare.prepare_outcome_panel(tables.read_mortality(spark, data_dir)), "panel")
+    matched = prepare.materialize(matching.recover_unmatched_counties(panel, clean), table_path(spark, "matched_counties", data_dir))
+    added = labelled.labelled_table(matching.renamed_exposures(clean, matched), panel)
+    prepare.materialize(added, table_path(spark, "recovered_rows", data_dir))
+    return matched
+
+
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each class and in total in the labelled table."""
     return profiles.class_counts(_labelled(spark, data_dir))
@@ -204,8 +217,24 @@ def cause_rise_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exposure table at the latest release of each county-year, brought up to date and written."""
-    releases = spark.read.parquet(tables.table_location(data_dir, "air_quality_releases"))
-    current, quarantined = expo.current_exposures(releases)
+    """The exposure table at the latest release of each county-year, written.
+
+    The table written before is brought up to date, so it is enough if the folder holds the
+    releases that have arrived since.
+    """
+    path = table_path(spark, "current_exposures", data_dir)
+    before = versions.find_version(spark, path)
+    current, quarantined = expo.current_exposures(_releases(spark, data_dir), before and versions.read_version(spark, before))
+    prepare.materialize(quarantined, table_path(spark, "release_quarantine", data_dir))
+    return prepare.materialize(current, path)
+
+
+def exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every released version of each county-year's air quality, written."""
+    history, quarantined = expo.exposure_history(_releases(spark, data_dir))
     prepare.materialize(quarantined, table_path(spark, "release_quarantine", data_dir))
-    return prepare.materialize(current, table_path(spark, "current_exposures", data_dir))
+    return prepare.materialize(history, table_path(spark, "exposure_history", data_dir))
+
+
+def _releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(tables.table_location(data_dir, "air_quality_releases"))

@@ -8,7 +8,7 @@ and the row stays.  Every step is a per-row projection: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendforest.functions.keys import exposure_key
@@ -52,6 +52,47 @@ def clean_exposures(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+RELEASE_ORDER = ["released_at", "entry_id"]
+
+
+def released_rows(releases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantined)`` rows of the releases, each ``entry_id`` once, with time and entry of release."""
+    raw = drop_repeated_headers(releases.dropDuplicates(["entry_id"]))
+    keyed = raw.select("*", exposure_key("year", "state", "county").alias("key_id"), F.col("year").alias("_year_text"))
+    rows = parse_columns(keyed, EXPOSURE_TYPES, ["source_file", "state", "county", "key_id", "_year_text", *RELEASE_ORDER])
+    clean = rows.where(~F.col("_bad")).select(*EXPOSURE_COLUMNS, "key_id", *RELEASE_ORDER)
+    quarantined = rows.where(F.col("_bad")).select(
+        "source_file", "state", "county", F.col("_year_text").alias("year"), "key_id", *RELEASE_ORDER
+    )
+    return clean, quarantined
+
+
+def exposure_history(releases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return ``(history, quarantined)``: every version of each county-year, and when it was valid.
+
+    A version begins with the release that changed one of the 16 numbers and is valid from
+    then on until the next begins; ``valid_to`` is NULL for the last.  Of several rows in one
+    release the greatest ``entry_id`` counts.
+    """
+    clean, quarantined = released_rows(releases)
+    columns = [*EXPOSURE_COLUMNS, "key_id", "released_at"]
+    told = clean.groupBy("key_id", F.col("released_at").alias("_at")).agg(F.max_by(F.struct(*columns), "entry_id").alias("_row"))
+    in_time = Window.partitionBy("key_id").orderBy("released_at")
+    numbers = F.struct(*NUMERIC_EXPOSURES)
+    marked = told.select("_row.*").withColumn("_before", F.lag(numbers).over(in_time))
+    begun = marked.where(F.col("_before").isNull() | ~numbers.eqNullSafe(F.col("_before")))
+    return begun.select(
+        *EXPOSURE_COLUMNS, "key_id", F.col("released_at").alias("valid_from"), F.lead("released_at").over(in_time).alias("valid_to")
+    ), quarantined
+
+
+def exposures_as_of(history: DataFrame, time) -> DataFrame:
+    """The exposure table as it was known at ``time`` (a timestamp without zone, or its text)."""
+    at = F.lit(time).cast("timestamp_ntz")
+    valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(valid).drop("valid_from", "valid_to")
+
+
 def current_exposures(releases: DataFrame, current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Return ``(current, quarantined)``: the latest clean release of each county-year.
 
@@ -59,18 +100,11 @@ def current_exposures(releases: DataFrame, current: DataFrame | None = None) ->
     missing values.  Give the ``current`` table of earlier releases to bring it up to date:
     releases may come in any order and more than once.
     """
-    order = ["released_at", "entry_id"]
-    raw = drop_repeated_headers(releases.dropDuplicates(["entry_id"]))
-    keyed = raw.select("*", exposure_key("year", "state", "county").alias("key_id"), F.col("year").alias("_year_text"))
-    rows = parse_columns(keyed, EXPOSURE_TYPES, ["source_file", "state", "county", "key_id", "_year_text", *order])
-    columns = [*EXPOSURE_COLUMNS, "key_id", *order]
-    clean = rows.where(~F.col("_bad")).select(*columns)
+    clean, quarantined = released_rows(releases)
+    columns = clean.columns
     if current is not None:
         clean = clean.unionByName(current.select(*columns))
-    latest = clean.groupBy("key_id").agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_row"))
-    quarantined = rows.where(F.col("_bad")).select(
-        "source_file", "state", "county", F.col("_year_text").alias("year"), "key_id", *order
-    )
+    latest = clean.groupBy("key_id").agg(F.max_by(F.struct(*columns), F.struct(*RELEASE_ORDER)).alias("_row"))
     return latest.select("_row.*"), quarantined
 
 

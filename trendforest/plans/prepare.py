@@ -12,21 +12,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendforest.config import new_run
 from trendforest.operators.exposures import clean_exposures
 from trendforest.operators.labelled import labelled_table, training_rows
 from trendforest.operators.panel import county_lines, outcome_panel
+from trendforest.sources.versions import write_table
 from trendforest.sources.schemas import DEFAULT_CAUSE, DEFAULT_SEX, FIRST_YEAR, LAST_YEAR, OUTCOME_COLUMNS
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under ``path`` and read it back.
+    """Write ``df`` as the current version of the table at ``path`` and read it back.
 
-    The newest folder is the current table; ``config.newest_run`` finds it.
+    ``sources.versions.read_table`` finds it again.
     """
-    out = new_run(path)
-    df.write.parquet(out)
-    return df.sparkSession.read.parquet(out)
+    return write_table(df, path)
 
 
 def prepare_outcome_panel(
