@@ -229,6 +229,17 @@ def current_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.materialize(current, path)
 
 
+def current_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled table, brought up to date with all mortality lines and releases that have arrived."""
+    from trendforest.streaming import labelled_ingest
+
+    root = table_path(spark, "current_labelled", data_dir)
+    # As patterns the paths match single files as well as folders.
+    places = tables.table_location(data_dir, "mortality_rate[s]"), tables.table_location(data_dir, "air_quality_release[s]")
+    labelled_ingest.start_ingest(spark, *places, root).awaitTermination()
+    return labelled_ingest.read_labelled(spark, root)
+
+
 def exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every released version of each county-year's air quality, written."""
     history, quarantined = expo.exposure_history(_releases(spark, data_dir))

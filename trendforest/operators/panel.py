@@ -36,14 +36,16 @@ def county_lines(
     sex: str | None = DEFAULT_SEX,
     first: int | None = None,
     last: int | None = None,
+    regions: DataFrame | None = None,
 ) -> DataFrame:
     """Lines of the chosen causes and sex, without statewide rows, each line once.
 
     Adds ``region`` and ``location_key``; drops lines whose key is NULL (a missing name or a
-    name that starts with a note).  ``causes=None`` keeps every cause.  The result is hash
+    name that starts with a note).  ``causes=None`` keeps every cause.  ``regions`` (``source_file``,
+    ``region``) is needed if ``mortality`` lacks the first lines of its files.  The result is hash
     partitioned by (source_file, location_key), ready for the neighbour window.
     """
-    regions = file_regions(mortality)
+    regions = file_regions(mortality) if regions is None else regions
     lines = mortality
     if causes is not None:
         lines = lines.where(F.col("cause_name").isin(list(causes)))
