@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendforest.config import table_path, written
-from trendforest.operators import filters, metrics, sets
+from trendforest.operators import filters, intervals, metrics, sets
 from trendforest.sources import files, tables
 
 RUN = ("run_id",)
@@ -86,6 +86,11 @@ def metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_run(_scored(spark, data_dir), RUN)
 
 
+def run_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's metrics with a 95% interval, to tell differences between runs from chance."""
+    return intervals.metric_intervals(_scored(spark, data_dir))
+
+
 def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out rows of indexed label 1.0."""
     return filters.filter_label(tables.read_holdout_predictions(spark, data_dir), 1.0)

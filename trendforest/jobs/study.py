@@ -201,6 +201,18 @@ def forecast_open_county_years(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the forecasts and the exposure rows set aside for a missing feature; a rerun
     replaces both.
     """
+    fitted, complete, _ = _forecast_inputs(spark, data_dir)
+    return prepare.materialize(forecast.forecast(fitted, complete), table_path(spark, "forecasts", data_dir))
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each forecast, how much each air-quality feature raised or lowered it; written."""
+    fitted, complete, path = _forecast_inputs(spark, data_dir)
+    return prepare.materialize(forecast.explained(fitted, complete, path), table_path(spark, "explanations", data_dir))
+
+
+def _forecast_inputs(spark: SparkSession, data_dir: str) -> tuple[forecast.RiseForest | None, DataFrame, str]:
+    """The forest fitted on all labelled rows and saved, the rows to forecast, and the forest's folder."""
     mortality, air_quality = tables.read_mortality(spark, data_dir), tables.read_air_quality(spark, data_dir)
     panel, (clean, _) = prepare.prepare_outcome_panel(mortality), clean_exposures(air_quality)
     forest_path = _model_path(spark, data_dir)
@@ -209,7 +221,13 @@ def forecast_open_county_years(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted = forecast.saved(fitted, forest_path)
     complete, incomplete = forecast.open_exposures(clean, panel)
     prepare.materialize(incomplete, table_path(spark, "forecast_set_aside", data_dir))
-    return prepare.materialize(forecast.forecast(fitted, complete), table_path(spark, "forecasts", data_dir))
+    return fitted, complete, forest_path
+
+
+def permutation_importance_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause, what shuffling one air-quality feature costs on held-out rows."""
+    labelled = prepare.prepare_cause_labelled(tables.read_mortality(spark, data_dir), tables.read_air_quality(spark, data_dir))
+    return study.permutation_importance_by_cause(labelled)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendforest.config import written
-from trendforest.operators import features, forest, sampling
+from trendforest.operators import explain, features, forest, sampling
 from trendforest.operators.labelled import training_rows
 from trendforest.sources.schemas import CLASS_COLUMN, FEATURE_NAMES, SEED, TRAINING_FEATURES
 
@@ -70,6 +70,20 @@ def forecast(fitted: RiseForest | None, rows: DataFrame) -> DataFrame:
     return scored.select("key_id", "state", "county", "year", "rise_score", (F.col("rise_score") > 0.5).cast("int").alias("predicted_class"))
 
 
+def explained(fitted: RiseForest | None, rows: DataFrame, path: str) -> DataFrame:
+    """One row per forecast and feature: its value and what it added to ``rise_score``.
+
+    ``path`` is where the forest was saved.  Without a forest nothing was added.
+    """
+    columns = ["key_id", "feature", "value", "contribution", "baseline", "rise_score"]
+    if fitted is None:
+        each = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in TRAINING_FEATURES])
+        bare = rows.select("key_id", F.explode(each).alias("_e")).select("key_id", "_e.*")
+        return bare.withColumns({c: F.lit(None).cast("double") for c in columns[3:]})
+    nodes = written(explain.node_shares(rows.sparkSession, path, fitted.rising_label), "node-shares")
+    return explain.score_contributions(score_rise(fitted, rows), nodes).select(columns)
+
+
 def yearly_backtest(labelled: DataFrame, seed: int = SEED, parallelism: int = 8) -> DataFrame:
     """Per year: rows before it, its rows and rising rows, and the AUROC of a forest fitted on the former.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendforest.operators import features, forest, metrics, sampling
+from trendforest.operators import explain, features, forest, metrics, sampling
 from trendforest.config import written
 from trendforest.operators.labelled import training_rows
 from trendforest.operators.ordering import global_rank
@@ -268,3 +268,28 @@ def compare_causes(
     return counts.join(top, "cause_name").select(
         "cause_name", "labelled_rows", "top_feature", "top_importance", "runner_up_feature", "lead"
     )
+
+
+def permutation_importance_by_cause(labelled_by_cause: DataFrame, seed: int = SEED, parallelism: int = 8) -> DataFrame:
+    """Per cause and feature, the AUROC lost on held-out rows when the feature is shuffled.
+
+    One forest per cause, fitted as in :func:`compare_causes`.  Where the training or the test
+    rows hold one class only there is no AUROC, and the ranks follow the order of the features.
+    """
+    inputs = study_inputs(labelled_by_cause, seed, by=("cause_name",))
+    counts = written(inputs.training.groupBy("cause_name").agg(F.count(F.lit(1)).alias("labelled_rows")), "cause-counts")
+    rows = fitting_rows(inputs)
+    two_sided = rows.groupBy("cause_name").agg(F.countDistinct("label").alias("n")).where("n = 2").select("cause_name")
+    causes = [r["cause_name"] for r in two_sided.collect()]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fits = pool.map(lambda c: forest.train_forest(rows.where(F.col("cause_name") == c), dict(forest.STUDY_GRID[0]), seed)[0], causes)
+        models = dict(zip(causes, fits))
+    rows.unpersist()
+    every = counts.select("*", F.posexplode(F.array(*[F.lit(f) for f in TRAINING_FEATURES])).alias("position", "feature"))
+    if models:
+        drops = explain.permutation_importance(inputs.test, models, "cause_name", seed=seed).drop("position")
+        every = every.join(drops, ["cause_name", "feature"], "left")
+    else:
+        every = every.withColumns({"auroc": F.lit(None).cast("double"), "auroc_drop": F.lit(None).cast("double")})
+    return explain.rank_drops(every, "cause_name").select("cause_name", "feature", "labelled_rows", "auroc", "auroc_drop", "rank")
