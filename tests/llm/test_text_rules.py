@@ -135,3 +135,13 @@ def test_no_two_entities_share_a_surrogate(spark):
     names = spark.range(3000).selectExpr("concat('given-f:', 'name', char(97 + id % 26), id) as entity")
     found = surrogates.assign_surrogates(names, "key")
     assert found.count() == found.select("surrogate").distinct().count() == 3000
+
+
+def test_every_script_and_crowded_format_gets_surrogates(spark):
+    # Made-up addresses, some in scripts of their own, and more short ones than their format can tell apart.
+    rows = [(0, "用户@例子.广告 and Mr Παπαδόπουλος"), (1, "ՀայԱ@ԲԳ.ԴԵ"), *[(i, f"{i % 10}@{i // 10 % 10}.x") for i in range(2, 102)]]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert re.fullmatch(r"[^\x00-\x7f]{2}@[^\x00-\x7f]{2}\.[^\x00-\x7f]{2} and Mr [Α-Ωα-ωά-ώ]+ιδης", found[0]) and "Παπα" not in found[0]
+    assert "@" in found[1] and not re.search("[Ա-և]", found[1])
+    assert all(found[i] != text for i, text in rows)
+    assert len({found[i] for i in range(2, 102)}) == 100

@@ -38,10 +38,19 @@ _FORMS = ["Mr", "Ms", "Miss", "Herr", "Frau", "Madame", "Mme", "Monsieur", "Señ
 _SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "hu", "ka", "le", "mi", "no", "pa", "re", "si", "to", "vu", "wa", "ze"],
     "cyrillic": ["ба", "де", "фи", "го", "ху", "ка", "ле", "ми", "но", "па", "ре", "си", "то", "ву", "ва", "зе"],
+    "greek": ["βα", "δε", "φι", "γο", "χυ", "κα", "λε", "μι", "νο", "πα", "ρε", "σι", "το", "θυ", "ξα", "ζε"],
 }
-_ENDINGS = {"latin": {"given-f": "na", "given-m": "rik", "surname": "ler"}, "cyrillic": {"given-f": "на", "given-m": "рик", "surname": "енко"}}
+_ENDINGS = {"latin": {"given-f": "na", "given-m": "rik", "surname": "ler"}, "cyrillic": {"given-f": "на", "given-m": "рик", "surname": "енко"},
+            "greek": {"given-f": "να", "given-m": "ρης", "surname": "ιδης"}}
 _ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
-MAX_DRAWS = 60
+#: Letters of other scripts, and what they are replaced by; letters of any script not named here become Latin ones.
+_SCRIPTS = {
+    r"\p{IsHan}": "山川田水火木金土日月人大小上下中", r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ", r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω", r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת", r"\p{IsDevanagari}": "कखगघचछजझटठडढतथदधनपफबभमयरलवशषसह",
+}
+#: After so many draws, the surrogates of what is left are made longer than the entity.
+MAX_DRAWS = 12
 
 
 def _kind(entity: Column) -> Column:
@@ -75,11 +84,10 @@ def _draw(digest: Column) -> Column:
         return F.conv(F.substr(digest, (F.pmod(i * 4, F.lit(124)) + 1).cast("int"), F.lit(4)), 16, 10).cast("int")
 
     def letter(c: Column, i: Column) -> Column:
-        out = c
-        for alphabet in _ALPHABETS:
-            pick = F.substr(F.lit(alphabet), F.pmod(number(i), F.lit(len(alphabet))) + 1, F.lit(1))
-            out = F.when(F.lit(alphabet).contains(c), pick).otherwise(out)
-        return F.when(F.lit("áàâäãçéèêëíìîïñóòôöõúùûüß").contains(c), F.substr(F.lit(_ALPHABETS[1]), F.pmod(number(i), F.lit(26)) + 1, F.lit(1))).otherwise(out)
+        pick = lambda alphabet: F.substr(F.lit(alphabet), F.pmod(number(i), F.lit(len(alphabet))) + 1, F.lit(1))
+        other = reduce(lambda rest, s: F.when(c.rlike(s), pick(_SCRIPTS[s])).otherwise(rest), _SCRIPTS, pick(_ALPHABETS[1]))
+        out = F.when(c.rlike(r"\p{L}"), other).when(c.rlike(r"\p{N}"), pick(_ALPHABETS[0])).otherwise(c)
+        return reduce(lambda rest, a: F.when(F.lit(a).contains(c), pick(a)).otherwise(rest), _ALPHABETS, out)
 
     chars = F.split(value, "")
     hexed = F.array_join(F.transform(chars, lambda c, i: F.lower(F.hex(F.pmod(number(i), F.lit(16))))), "")
@@ -88,7 +96,7 @@ def _draw(digest: Column) -> Column:
     checked = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.call_function("luhn_check", F.concat(head, d)))
     card = F.when(F.call_function("luhn_check", value) & (F.length(value) > 1), F.concat(head, F.element_at(checked, 1))).otherwise(replaced)
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (F.pmod(number(i), F.lit(254)) + 1).cast("string"))
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    cyrillic, greek = value.rlike(r"\p{IsCyrillic}"), value.rlike(r"\p{IsGreek}")
 
     def name(script: str) -> Column:
         table = F.array(*[F.lit(s) for s in _SYLLABLES[script]])
@@ -98,7 +106,7 @@ def _draw(digest: Column) -> Column:
 
     return (
         F.when(kind == "token", hexed).when(kind == "ip", F.array_join(octets, ".")).when(kind == "card", card)
-        .when(kind.isin("email", "phone"), replaced).when(cyrillic, name("cyrillic")).otherwise(name("latin"))
+        .when(kind.isin("email", "phone"), replaced).when(cyrillic, name("cyrillic")).when(greek, name("greek")).otherwise(name("latin"))
     )
 
 
@@ -106,7 +114,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity``, ``surrogate`` for distinct ``kind:value`` entities.
 
     A surrogate that another entity got first, or that is itself a real entity of the
-    corpus, is drawn again, so no two entities share one.
+    corpus, is drawn again, so no two entities share one.  Where a format is too short for all
+    entities that have it, the last surrogates get further digits.
     """
     open_ = entities.select("entity").distinct().select(
         "entity", F.substring_index("entity", ":", 1).alias("kind"), F.expr("substr(entity, instr(entity, ':') + 1)").alias("value")
@@ -127,7 +136,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if open_.isEmpty():
             return settled.select("entity", "surrogate")
         open_ = written(open_, "entities")
-    raise RuntimeError("too few surrogates of some kind for all entities")
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), "entity").cast("binary"), 512)
+    more = F.translate(F.substr(digest, F.lit(1), F.lit(18)), "abcdef", "012345")
+    drawn = open_.withColumn("attempt", F.lit(MAX_DRAWS)).withColumn("_digest", digest)
+    return settled.select("entity", "surrogate").union(drawn.select("entity", F.concat(_draw(F.col("_digest")), more)))
 
 
 def _formatted(entity: Column, known: Column) -> Column:
