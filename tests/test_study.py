@@ -10,6 +10,7 @@ from trendforest.jobs import labelled as labelled_jobs
 from trendforest.jobs import study as jobs
 from trendforest.operators import exposures, features, forest, metrics, sampling
 from trendforest.plans import study
+from trendforest.plans.prepare import prepare_outcome_panel
 from trendforest.sources import files, tables
 from trendforest.sources.tables import SchemaMismatch
 from trendforest.sources.schemas import CLASS_COLUMN, FEATURE_NAMES, TRAINING_FEATURES
@@ -173,3 +174,12 @@ def test_coverage_and_rise_shares_add_up(spark):
     per_cause = {r[0]: r[1] for r in shares.groupBy("cause_name").agg(F.sum("labelled_rows")).collect()}
     balance = labelled_jobs.class_balance_by_cause(spark, data_dir("sf0.001")).collect()
     assert per_cause and set(per_cause) <= {r.cause_name for r in balance}
+
+
+def test_lags_shift_the_readings(spark):
+    clean, _ = exposures.clean_exposures(tables.read_air_quality(spark, data_dir("sf0.001")))
+    panel = prepare_outcome_panel(tables.read_mortality(spark, data_dir("sf0.001")))
+    rows = {r.lag: r for r in study.lagged_exposure_study(clean, panel, lags=[0, 2, 99]).collect()}
+    assert rows[0].labelled_rows == jobs._training(spark, data_dir("sf0.001")).count() and rows[99].labelled_rows == 0
+    assert 0 < rows[2].rising < rows[2].labelled_rows and rows[99].auroc is None
+    assert all(rows[lag].auroc is None or 0 <= rows[lag].auroc <= 1 for lag in (0, 2))

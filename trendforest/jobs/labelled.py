@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from trendforest.config import table_path, written
 from trendforest.functions.keys import exposure_key
 from trendforest.operators import exposures as expo
-from trendforest.operators import filters, labelled, matching, profiles, quality
+from trendforest.operators import correlation, filters, labelled, matching, profiles, quality
 from trendforest.plans import prepare
 from trendforest.sources import files, tables, versions
-from trendforest.sources.schemas import CLASS_COLUMN
+from trendforest.sources.schemas import CLASS_COLUMN, TRAINING_FEATURES
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +216,14 @@ def cause_rise_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cause_rise_share_by_state(rows)
 
 
+def exposure_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cause, whether mortality rises or falls with each air-quality feature."""
+    by_cause = prepare.prepare_cause_labelled(tables.read_mortality(spark, data_dir), tables.read_air_quality(spark, data_dir))
+    rows, _ = labelled.training_rows(by_cause, keep=("cause_name", "mx", "n_mx"))
+    changes = rows.withColumn("change", F.col("n_mx") - F.col("mx")).where("change is not null")
+    return correlation.rank_correlation(changes, "cause_name", "change", TRAINING_FEATURES)
+
+
 def current_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure table at the latest release of each county-year, written.
 

@@ -230,6 +230,12 @@ def permutation_importance_by_cause(spark: SparkSession, data_dir: str) -> DataF
     return study.permutation_importance_by_cause(labelled)
 
 
+def lagged_exposure_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well readings from zero to five years before the outcome predict it."""
+    clean, _ = clean_exposures(tables.read_air_quality(spark, data_dir))
+    return study.lagged_exposure_study(clean, prepare.prepare_outcome_panel(tables.read_mortality(spark, data_dir)))
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the AUROC of a forest fitted on earlier years only."""
     return forecast.yearly_backtest(_labelled(spark, data_dir))

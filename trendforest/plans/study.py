@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from trendforest.operators import explain, features, forest, metrics, sampling
 from trendforest.config import written
+from trendforest.operators.filters import trend_class
 from trendforest.operators.labelled import training_rows
 from trendforest.operators.ordering import global_rank
 from trendforest.sources import files
@@ -293,3 +295,32 @@ def permutation_importance_by_cause(labelled_by_cause: DataFrame, seed: int = SE
     else:
         every = every.withColumns({"auroc": F.lit(None).cast("double"), "auroc_drop": F.lit(None).cast("double")})
     return explain.rank_drops(every, "cause_name").select("cause_name", "feature", "labelled_rows", "auroc", "auroc_drop", "rank")
+
+
+def lagged_exposure_study(exposures: DataFrame, panel: DataFrame, lags: Sequence[int] = range(6), seed: int = SEED, parallelism: int = 6) -> DataFrame:
+    """The study with readings from some years before the outcome: one row per lag.
+
+    ``exposures`` are clean readings.  Each lag has its own labelled rows, split and forest, as
+    causes have in :func:`compare_causes`.  ``auroc`` is measured on held-out rows; it is NULL
+    where the training or the test rows hold one class only.
+    """
+    held, outcomes, spark = written(exposures, "readings"), written(panel, "panel"), exposures.sparkSession
+    place = F.expr("substr(key_id, instr(key_id, ','))")
+    shifted = held.withColumn("lag", F.explode(F.array(*[F.lit(int(lag)) for lag in lags])))
+    shifted = shifted.withColumn("key_id", F.concat((F.col("year") + F.col("lag")).cast("string"), place))
+    inputs = study_inputs(shifted.join(outcomes, "key_id").withColumn("class", trend_class("mx", "n_mx")), seed, by=("lag",))
+    counts = inputs.training.groupBy("lag").agg(F.count(F.lit(1)).alias("labelled_rows"), F.count_if(F.col(CLASS_COLUMN) == 1).alias("rising"))
+    rows, test = fitting_rows(inputs), test_rows(inputs)
+    two_sided = rows.groupBy("lag").agg(F.countDistinct("label").alias("n")).where("n = 2").collect()  # one row per lag
+
+    def scored(lag: int) -> DataFrame:
+        model, _ = forest.train_forest(rows.where(F.col("lag") == lag), dict(forest.STUDY_GRID[0]), seed)
+        return forest.score_rows(model, test.where(F.col("lag") == lag)).select("lag", "label", "score")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(scored, [r["lag"] for r in two_sided]))
+    rows.unpersist()
+    none = spark.createDataFrame([], "lag int, label double, score double")
+    aurocs = metrics.auroc(reduce(DataFrame.unionByName, parts, none), ["lag"])
+    every = spark.createDataFrame([(int(lag),) for lag in lags], "lag int").join(counts, "lag", "left").join(aurocs, "lag", "left")
+    return every.select("lag", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("labelled_rows", "rising")], "auroc")
