@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendforest.config import table_path, written
-from trendforest.operators import filters, intervals, metrics, sets
+from trendforest.operators import calibration, filters, intervals, metrics, sets
 from trendforest.sources import files, tables
 
 RUN = ("run_id",)
@@ -91,6 +91,11 @@ def run_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.metric_intervals(_scored(spark, data_dir))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's scores as probabilities that agree with the outcomes of its other years."""
+    return calibration.calibrated_scores(_scored(spark, data_dir))
+
+
 def filter_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out rows of indexed label 1.0."""
     return filters.filter_label(tables.read_holdout_predictions(spark, data_dir), 1.0)

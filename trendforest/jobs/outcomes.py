@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendforest.config import table_path
 from trendforest.functions.keys import location_key, period_key
-from trendforest.operators import filters, panel, quality, regions
+from trendforest.operators import filters, panel, quality, regions, summaries
 from trendforest.plans.prepare import materialize, prepare_outcome_panel
 from trendforest.sources import tables
 from trendforest.sources.schemas import MORTALITY_SCHEMA
@@ -118,3 +120,16 @@ def duplicate_location_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """County-years that exist but yield no panel row, and why."""
     return quality.panel_gap_report(_default_lines(spark, data_dir))
+
+
+def profile_outcome_files(spark: SparkSession, data_dir: str, new_files: Sequence[str] | None = None) -> DataFrame:
+    """The spread of mortality rates over all state files, from one saved summary per file.
+
+    With ``new_files`` only those files are read and summarised; all others keep the summaries
+    of earlier runs.
+    """
+    mortality, path = tables.read_mortality(spark, data_dir), table_path(spark, "outcome_summaries", data_dir)
+    if new_files is None:
+        return summaries.profile_summaries(summaries.save_summaries(mortality, path, only_these=True))
+    summaries.save_summaries(mortality.filter(F.col("source_file").isin(list(new_files))), path)
+    return summaries.saved_profile(spark, path)
