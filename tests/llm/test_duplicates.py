@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 import xxhash
 
 from trendforest.llm import line_dedup, simhash
@@ -62,18 +63,27 @@ def test_one_row_of_each_group_stays(spark):
     assert {(r.doc_id, (r.text or "").lower()) for r in kept} == {(5, "a b c d"), (5, "x y z"), (None, "q r s t"), (7, "")}
 
 
-def test_links_join_all_close_fingerprints(spark):
+@pytest.mark.parametrize(("crowd", "most"), [(32, 2), (3, 2), (1, 2), (8, 4), (32, 0)])
+def test_links_join_all_close_fingerprints(spark, monkeypatch, crowd, most):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(3)]
     bits = {c ^ sum(1 << b for b in {rng.randrange(64) for _ in range(rng.randrange(5))}) for c in centres for _ in range(60)}
     bits = sorted(b - (1 << 64) if b >> 63 else b for b in bits)
-    links = simhash.link_fingerprints(spark.createDataFrame([(b,) for b in bits], "bits long"))
-    near = lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count() <= 2
+    links = simhash.link_fingerprints(spark.createDataFrame([(b,) for b in bits], "bits long"), most)
+    near = lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count() <= most
     assert all(near(r.a, r.b) for r in links.collect())
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert {b: found.get(b, b) for b in bits} == groups(bits, near)
 
 
+def test_few_keys_find_every_near_copy():
+    masks = simhash.segment_pairs(2)
+    assert len(masks) == 6
+    flips = [1 << a | 1 << b for a in range(64) for b in range(64)]
+    assert all(any(f & m & (2**64 - 1) == 0 for m in masks) for f in flips)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 500), (7, 8)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}

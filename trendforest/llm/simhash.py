@@ -1,29 +1,33 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
 A fingerprint summarises a text's word shingles in 64 bits.  Fingerprints within
-``max_bits`` are linked by multi-index hashing: for every segment of the fingerprint, all
-values in a small Hamming ball around that segment are enumerated and looked up, with the
-other segments unchanged.  Two fingerprints within twice the ball's radius always meet at a
-common value, and at most one ball's worth of fingerprints can meet at any value.  So a
-large group of near copies costs each member the same number of lookups as a lone text, and
-no group is ever expanded into pairs.
+``max_bits`` are linked by multi-index hashing.  They are cut into ``max_bits + 2`` segments, of
+which a near copy leaves at least two untouched.  So there is one table for each pair of
+segments, keyed by what they hold, and fingerprints that share an entry are compared in full.
+
+An entry shared by many fingerprints, as in a large group of near copies, is not expanded into
+pairs.  Its members are looked up by small Hamming balls instead: all values that differ from a
+fingerprint in up to half of ``max_bits``.  Two fingerprints within the distance always meet at
+a common value, and at most one ball's worth of fingerprints can meet at any value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendforest.config import written
 from trendforest.llm.components import connected_components
 
-SEGMENT_BITS = 16
 HASH_SEED = 42
+#: Fingerprints that may share an entry of a segment table before they are looked up by balls.
+CROWD = 32
 
 
 def simhash_texts(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -65,33 +69,50 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
-def _probes(max_bits: int) -> list[int]:
-    """Signed masks that flip up to ``max_bits / 2`` bits, segment by segment."""
-    radius = max_bits // 2
-    segments = [range(s, s + SEGMENT_BITS) for s in range(0, 64, SEGMENT_BITS)]
-    flips: set[tuple[int, ...]] = {()}
-    for _ in range(radius):
-        flips |= {tuple(sorted({*f, b})) for f in flips for segment in segments for b in segment}
-    masks = [sum(1 << b for b in f) for f in sorted(flips)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def segment_pairs(max_bits: int) -> list[int]:
+    """Signed masks, each of two segments; ``max_bits`` flips leave at least one mask untouched."""
+    n = max_bits + 2
+    edges = [64 * i // n for i in range(n + 1)]
+    segments = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    return [_signed(a | b) for a, b in combinations(segments, 2)]
+
+
+def ball(radius: int) -> list[int]:
+    """Signed masks that flip up to ``radius`` bits."""
+    return [_signed(sum(1 << b for b in flips)) for r in range(radius + 1) for flips in combinations(range(64), r)]
+
+
+def _differ(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
 
 
 def link_fingerprints(bits: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct ``bits`` within ``max_bits`` of each other.
 
-    Every two fingerprints within the distance are connected, directly or through the
-    smallest fingerprint they share a lookup value with.
+    Every two fingerprints within the distance are connected, directly or, in a crowd, through
+    the smallest fingerprint they share a lookup value with.
     """
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be even: two balls of half that radius must meet")
-    masks = F.array(*[F.lit(m).cast("long") for m in _probes(max_bits)])
-    probes = bits.select("bits").distinct().select("bits", F.explode(masks).alias("mask"))
-    probes = probes.select("bits", F.col("bits").bitwiseXOR(F.col("mask")).alias("probe"))
-    met = probes.withColumn("least", F.min("bits").over(Window.partitionBy("probe")))
-    close = F.bit_count(F.col("bits").bitwiseXOR(F.col("least"))) <= max_bits
-    return met.filter((F.col("bits") > F.col("least")) & close).select(
-        F.col("bits").alias("a"), F.col("least").alias("b")
-    ).distinct()
+    tables = F.posexplode(F.array(*[F.lit(m).cast("long") for m in segment_pairs(max_bits)])).alias("table", "mask")
+    entries = bits.select("bits").distinct().select("bits", tables)
+    entries = entries.select("bits", "table", F.col("bits").bitwiseAND(F.col("mask")).alias("held"))
+    shared = entries.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("table", "held"))).filter("members > 1")
+    shared = written(shared, "segment-tables")
+
+    small = shared.filter(F.col("members") <= CROWD).groupBy("table", "held").agg(F.collect_list("bits").alias("near"))
+    near = small.select("near", F.explode("near").alias("a"))
+    links = near.select("a", F.explode(F.filter("near", lambda b: (b < F.col("a")) & (_differ(F.col("a"), b) <= max_bits))).alias("b"))
+
+    masks = F.array(*[F.lit(m).cast("long") for m in ball(max_bits // 2)])
+    probes = shared.filter(F.col("members") > CROWD).select("bits").distinct().select("bits", F.explode(masks).alias("mask"))
+    met = probes.select("bits", F.min("bits").over(Window.partitionBy(F.col("bits").bitwiseXOR(F.col("mask")))).alias("least"))
+    through = met.filter((F.col("bits") > F.col("least")) & (_differ(F.col("bits"), F.col("least")) <= max_bits))
+    return links.union(through).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
