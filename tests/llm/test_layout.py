@@ -1,6 +1,8 @@
 """Source mixing, curve shards and the whole pipeline."""
 
 import os
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -50,6 +52,46 @@ def test_small_sources_give_all_they_may(spark):
     assert [taken[n] for n in (1, 21, 130)] == [3, 63, 390]
 
 
+def test_many_small_sources_meet_their_targets(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat('word ', 50) as text", "concat('s', id) as source")
+    rows = mixing.mix_sources(docs).collect()
+    assert len(rows) == 200 and all(abs(r.taken - r.target) <= 0.5 for r in rows)
+    mixed = mixing.mixed_documents(docs).groupBy("doc_id").agg(F.sum(mixing.word_count("text"))).collect()
+    assert dict(map(tuple, mixed)) == {r.doc_id: r.taken for r in rows}
+
+
+def test_a_source_without_words_takes_nothing(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (2, " ", "a"), (3, "x y z", "b")], "doc_id long, text string, source string")
+    found = {r.doc_id: (r.taken, r.shards) for r in mixing.mix_sources(docs).collect()}
+    assert found == {1: (0, []), 2: (0, []), 3: (found[3][0], [0])} and found[3][0] > 0
+    assert [r.doc_id for r in mixing.mixed_documents(docs).collect()] == [3]
+
+
+def test_blocks_hold_the_words_that_documents_give(spark, odd):
+    texts = {i: " ".join(f"{i}_{w}" for w in range(20 + 37 * i)) for i in range(30)}
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3] if i % 4 else None) for i, t in texts.items()], "doc_id long, text string, source string")
+    blocks = mixing.mixed_blocks(docs, block_words=16).collect()
+    assert {(b.shard, b.slot) for b in blocks} == {(0, i) for i in range(len(blocks))}
+    assert all(b.n_words == len(b.text.split(" ")) <= 16 for b in blocks) and sum(b.n_words < 16 for b in blocks) <= 16
+    given = Counter(int(w.split("_")[0]) for b in blocks for w in b.text.split(" "))
+    assert given == Counter({r.doc_id: r.taken for r in mixing.mix_sources(docs, block_words=16).collect() if r.taken})
+    for b in blocks:  # within a block, each document's words stand in their order
+        words = [tuple(map(int, w.split("_"))) for w in b.text.split(" ")]
+        assert all(y == x + 1 for (i, x), (j, y) in pairwise(words) if i == j)
+    assert mixing.mixed_blocks(odd.limit(0)).count() == 0 and mixing.mixed_blocks(odd).count() > 0
+
+
+def test_documents_lie_in_the_shards_that_drew_them(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 20)
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 60) as text", "if(id % 5 = 0, 'a', 'b') as source")
+    held = {}
+    for b in mixing.mixed_blocks(docs, block_words=16).collect():
+        for word in b.text.split(" "):
+            held.setdefault(int(word[1:]), set()).add(b.shard)
+    found = {r.doc_id: r.shards for r in mixing.mix_sources(docs, block_words=16).collect()}
+    assert found == {i: sorted(held.get(i, ())) for i in range(40)} and len(set().union(*held.values())) > 5
+
+
 def test_permutation_maps_a_range_onto_itself(spark):
     for size in (1, 2, 97):
         mixed = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(3)).alias("x")).collect()

@@ -76,7 +76,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
 def _place(rows: DataFrame, block_words: int) -> DataFrame:
     """Every row's pieces: the part of each block it covers, as a range of its own words.
 
-    ``skip`` words of the row's first block belong to the document before it.
+    ``skip`` words of the row's first block belong to the document before it.  A piece starts
+    ``at`` that word of its block.
     """
     shuffled = F.xxhash64(F.lit("layout"), F.lit(SEED), "_row")
     laid = running_totals(rows.filter("size > 0").withColumn("_at", shuffled), ["_source"], [F.col("_at"), F.col("_row")], ["size"])
@@ -84,67 +85,109 @@ def _place(rows: DataFrame, block_words: int) -> DataFrame:
     blocks = F.sequence(F.floor(start / block_words), F.floor((F.col("size_cum") - 1) / block_words))
     pieces = laid.select("_row", "_source", "size", start.alias("_start"), F.explode(blocks).alias("_block"))
     first = F.greatest(F.col("_block") * block_words - F.col("_start"), F.lit(0))
+    at = F.greatest(F.col("_start") - F.col("_block") * block_words, F.lit(0)).alias("at")
     end = F.least((F.col("_block") + 1) * block_words - F.col("_start"), F.col("size"))
     skip = F.pmod(F.col("_start"), F.lit(block_words)).alias("skip")
-    return pieces.select("_row", "_source", "_block", skip, first.alias("first"), end.alias("end"))
+    return pieces.select("_row", "_source", "_block", skip, at, first.alias("first"), end.alias("end"))
 
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """``source``, ``block``, ``shard`` and ``slot`` of every block that the mix uses.
+    """``source``, ``block``, ``shard``, ``slot`` and ``keep`` of every block that the mix uses.
 
     All slots are numbered; a permutation of the numbers deals them to the sources.  The
     slots of one source are made in chunks, so a large source spreads over many tasks.  A
-    source whose target is all it may give uses every block ``max_repeats`` times, its short
-    last one included; other targets are rounded to whole blocks.
+    source whose target is all it may give uses every block ``max_repeats`` times.  Of others,
+    the last slot takes only the first ``keep`` words of its block, so that even a source
+    smaller than a block meets its target.
     """
     has = F.ceil(F.col("source_size") / block_words)
     most, full = has * max_repeats, F.col("target") >= F.col("source_size") * max_repeats
-    wanted = F.when(full, most).otherwise(F.least(F.round(F.col("target") / block_words).cast("long"), most))
+    mean = F.try_divide("source_size", has)  # words of a block, the short last one included
+    wanted = F.when(full, most).otherwise(F.least(F.ceil(F.col("target") / mean), most))
+    rest = F.when(full, block_words).otherwise(F.round(F.col("target") - (F.col("_wanted") - 1) * mean)).cast("long")
     order = Window.orderBy(F.col("source").asc_nulls_last())
-    plan = targets.select("source", has.alias("_has"), wanted.alias("_wanted")).select(
-        "*", (F.sum("_wanted").over(order) - F.col("_wanted")).alias("_before"), F.sum("_wanted").over(Window.partitionBy()).alias("_all")
+    plan = targets.select("source", has.alias("_has"), wanted.alias("_wanted"), "source_size", "target").select(
+        "source", "_has", "_wanted", rest.alias("_rest"),
+        (F.sum("_wanted").over(order) - F.col("_wanted")).alias("_before"), F.sum("_wanted").over(Window.partitionBy()).alias("_all"),
     ).filter("_wanted > 0")
     chunks = plan.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_wanted") - 1) / _CHUNK))))
     in_chunk = F.sequence(F.col("_chunk") * _CHUNK, F.least((F.col("_chunk") + 1) * _CHUNK, F.col("_wanted")) - 1)
-    slots = chunks.repartition("source", "_chunk").withColumn("_i", F.explode(in_chunk))
+    # A stated number of partitions stays, however small the table of chunks is.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "source", "_chunk").withColumn("_i", F.explode(in_chunk))
     turn = F.floor(F.col("_i") / F.col("_has"))
     block = permuted(F.pmod("_i", "_has"), F.col("_has"), F.lit(seed), F.col("source"), turn)
     place = permuted(F.col("_before") + F.col("_i"), F.col("_all"), F.lit(seed))
-    return slots.select("source", block.alias("block"), place.alias("_place")).select(
-        "source", "block", F.floor(F.col("_place") / SHARD_SLOTS).alias("shard"), F.pmod("_place", F.lit(SHARD_SLOTS)).alias("slot")
+    keep = F.when(F.col("_i") == F.col("_wanted") - 1, F.col("_rest")).otherwise(block_words)
+    return slots.select("source", block.alias("block"), keep.alias("keep"), place.alias("_place")).select(
+        "source", "block", "keep", F.floor(F.col("_place") / SHARD_SLOTS).alias("shard"), F.pmod("_place", F.lit(SHARD_SLOTS)).alias("slot")
     )
 
 
-def _plan(docs: DataFrame, weights: Sequence[float], max_repeats: int, block_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The numbered documents, the targets, and each piece with the times it is used."""
+def _plan(docs: DataFrame, weights: Sequence[float], max_repeats: int, block_words: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The numbered documents, the targets, the pieces of documents, and the slots that hold their blocks."""
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
     rows = docs.withColumn("_source", key)
     targets = written(source_targets(rows.select("source", "size"), weights, max_repeats), "mix-targets")
-    used = draw_slots(targets, block_words, max_repeats).groupBy("source", "block").agg(F.count(F.lit(1)).alias("times"))
     # The slots come from a table of a few rows, so their number must not be guessed from its size.
-    used = used.select(key.alias("_source"), F.col("block").alias("_block"), "times").hint("merge")
-    pieces = _place(rows.select("_row", "_source", "size"), block_words).join(used, ["_source", "_block"], "left")
-    return rows, targets, pieces.fillna(0, ["times"])
+    slots = draw_slots(targets, block_words, max_repeats).select(key.alias("_source"), F.col("block").alias("_block"), "shard", "slot", "keep")
+    return rows, targets, _place(rows.select("_row", "_source", "size"), block_words), slots.hint("merge")
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return written(docs.select("_row", "doc_id", F.col("source").cast("string").alias("source"), word_count("text").alias("size")), "mix-sizes")
 
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words of every document.
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words and ``shards`` of every document.
 
-    ``taken`` counts repeats and never exceeds ``max_repeats`` times the size.  Documents
-    without words take nothing, documents without a source form a source of their own, and
-    repeated rows are mixed each on its own.
+    ``taken`` counts repeats and never exceeds ``max_repeats`` times the size.  ``shards`` are
+    the output shards that hold words of the document, in order.  Documents without words take
+    nothing, documents without a source form a source of their own, and repeated rows are mixed
+    each on its own.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count("text").alias("size"))
-    rows, targets, pieces = _plan(
-        written(sized.withColumn("_row", F.monotonically_increasing_id()), "mix-sizes"), weights, max_repeats, block_words
+    rows, targets, pieces, slots = _plan(_sized(docs.withColumn("_row", F.monotonically_increasing_id())), weights, max_repeats, block_words)
+    words = F.least(F.col("end") - F.col("first"), F.col("keep") - F.col("at"))
+    taken = pieces.join(slots, ["_source", "_block"]).withColumn("_words", words).filter("_words > 0").groupBy("_row").agg(
+        F.sum("_words").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards")
     )
-    taken = pieces.groupBy("_row").agg(F.sum((F.col("end") - F.col("first")) * F.col("times")).alias("taken"))
     return (
         rows.join(taken, "_row", "left")
         .join(F.broadcast(targets).alias("t"), rows["source"].eqNullSafe(F.col("t.source")))  # one row per source
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        .select(
+            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+            F.coalesce("shards", F.array().cast("array<long>")).alias("shards"),
+        )
+    )
+
+
+def mixed_blocks(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """The mix as training blocks: ``shard``, ``slot``, ``source``, ``n_words`` and ``text`` of every slot.
+
+    A slot holds ``block_words`` words of one source, joined by one space.  Only a source's last
+    block, and the slot that completes its target, can be shorter.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
+    _, _, pieces, slots = _plan(_sized(numbered), weights, max_repeats, block_words)
+    cuts = pieces.groupBy("_row", "_source").agg(F.collect_list(F.struct("_block", "at", "first", "end")).alias("_cuts"))
+    words = F.regexp_extract_all("text", F.lit(f"[^{_BLANK}]+"), F.lit(0)).alias("_words")
+    parts = numbered.select("_row", "source", words).join(cuts, "_row").select(
+        "source", "_source",
+        F.explode(F.transform("_cuts", lambda c: F.struct(
+            c["_block"].alias("_block"), c["at"].alias("at"),
+            F.slice("_words", (c["first"] + 1).cast("int"), (c["end"] - c["first"]).cast("int")).alias("words"),
+        ))).alias("p"),
+    )
+    blocks = parts.groupBy("source", "_source", "p._block").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("p.at", "p.words"))), lambda p: p["words"])).alias("_words")
+    )
+    kept = F.slice("_words", F.lit(1), F.col("keep").cast("int"))
+    return blocks.join(slots, ["_source", "_block"]).withColumn("_words", kept).select(
+        "shard", "slot", "source", F.size("_words").alias("n_words"), F.array_join("_words", " ").alias("text")
     )
 
 
@@ -158,17 +201,19 @@ def mixed_documents(
     not contribute are left out, and a document without any is dropped.
     """
     numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    sized = numbered.select("_row", F.col("source").cast("string").alias("source"), word_count("text").alias("size"))
-    _, _, pieces = _plan(written(sized, "mix-sizes"), weights, max_repeats, block_words)
-    parts = pieces.groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("_block", "times"))).alias("_parts"),
-        F.first("skip").alias("_skip"), F.max("times").alias("_most"),
+    _, _, pieces, slots = _plan(_sized(numbered), weights, max_repeats, block_words)
+    part = F.col("keep") < block_words
+    used = slots.groupBy("_source", "_block").agg(F.count_if(~part).alias("times"), F.max(F.when(part, F.col("keep"))).alias("more")).hint("merge")
+    most = F.max(F.col("times") + (F.col("more") > F.col("at")).cast("long")).alias("_most")
+    parts = pieces.join(used, ["_source", "_block"], "left").fillna(0, ["times", "more"]).groupBy("_row").agg(
+        F.array_sort(F.collect_list(F.struct("_block", "times", "more"))).alias("_parts"), F.first("skip").alias("_skip"), most
     ).filter("_most > 0")
     copies = numbered.join(parts, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_most")))
     words = F.regexp_extract_all("text", F.lit(f"[{_BLANK}]*[^{_BLANK}]+"), F.lit(0))
 
     def taken(_: Column, i: Column) -> Column:
-        part = F.floor((i + F.col("_skip")) / block_words).cast("int") + 1
-        return F.element_at("_parts", part)["times"] >= F.col("_copy")
+        at = i + F.col("_skip")
+        part = F.element_at("_parts", F.floor(at / block_words).cast("int") + 1)
+        return part["times"] + (F.pmod(at, F.lit(block_words)) < part["more"]).cast("long") >= F.col("_copy")
 
     return copies.withColumn("text", F.array_join(F.filter(words, taken), "")).select(*docs.columns)
