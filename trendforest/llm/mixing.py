@@ -47,7 +47,8 @@ def permuted(x: Column, size: Column, *key: Column, rounds: int = 12) -> Column:
         coin = F.xxhash64(F.lit("swap"), r, F.greatest(at, other), *key).bitwiseAND(F.lit(1))
         return F.when(coin == 1, other).otherwise(at)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), x, swap)
+    # Never null, so that joins on the result need no filter that would compute it again.
+    return F.coalesce(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), x, swap), F.lit(0).cast("long"))
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -76,8 +77,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
 def _place(rows: DataFrame, block_words: int) -> DataFrame:
     """Every row's pieces: the part of each block it covers, as a range of its own words.
 
-    ``skip`` words of the row's first block belong to the document before it.  A piece starts
-    ``at`` that word of its block.
+    A piece starts ``at`` that word of its block.
     """
     shuffled = F.xxhash64(F.lit("layout"), F.lit(SEED), "_row")
     laid = running_totals(rows.filter("size > 0").withColumn("_at", shuffled), ["_source"], [F.col("_at"), F.col("_row")], ["size"])
@@ -87,8 +87,7 @@ def _place(rows: DataFrame, block_words: int) -> DataFrame:
     first = F.greatest(F.col("_block") * block_words - F.col("_start"), F.lit(0))
     at = F.greatest(F.col("_start") - F.col("_block") * block_words, F.lit(0)).alias("at")
     end = F.least((F.col("_block") + 1) * block_words - F.col("_start"), F.col("size"))
-    skip = F.pmod(F.col("_start"), F.lit(block_words)).alias("skip")
-    return pieces.select("_row", "_source", "_block", skip, at, first.alias("first"), end.alias("end"))
+    return pieces.select("_row", "_source", "_block", at, first.alias("first"), end.alias("end"))
 
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
@@ -205,15 +204,21 @@ def mixed_documents(
     part = F.col("keep") < block_words
     used = slots.groupBy("_source", "_block").agg(F.count_if(~part).alias("times"), F.max(F.when(part, F.col("keep"))).alias("more")).hint("merge")
     most = F.max(F.col("times") + (F.col("more") > F.col("at")).cast("long")).alias("_most")
+    piece = F.struct("_block", "at", "first", "end", "times", "more")
     parts = pieces.join(used, ["_source", "_block"], "left").fillna(0, ["times", "more"]).groupBy("_row").agg(
-        F.array_sort(F.collect_list(F.struct("_block", "times", "more"))).alias("_parts"), F.first("skip").alias("_skip"), most
+        F.array_sort(F.collect_list(piece)).alias("_parts"), most
     ).filter("_most > 0")
-    copies = numbered.join(parts, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_most")))
-    words = F.regexp_extract_all("text", F.lit(f"[{_BLANK}]*[^{_BLANK}]+"), F.lit(0))
 
-    def taken(_: Column, i: Column) -> Column:
-        at = i + F.col("_skip")
-        part = F.element_at("_parts", F.floor(at / block_words).cast("int") + 1)
-        return part["times"] + (F.pmod(at, F.lit(block_words)) < part["more"]).cast("long") >= F.col("_copy")
+    def nth_copy(words: Column, n: Column) -> Column:
+        def taken(p: Column) -> Column:
+            size = p["end"] - p["first"]
+            cut = F.when(p["times"] == n - 1, F.least(size, F.greatest(p["more"] - p["at"], F.lit(0)))).otherwise(0)
+            return F.slice(words, (p["first"] + 1).cast("int"), F.when(p["times"] >= n, size).otherwise(cut).cast("int"))
 
-    return copies.withColumn("text", F.array_join(F.filter(words, taken), "")).select(*docs.columns)
+        return F.array_join(F.flatten(F.transform("_parts", taken)), "")
+
+    # An array of one text's words, so that the lambda binds them once for all copies.
+    words = F.array(F.regexp_extract_all("text", F.lit(f"[{_BLANK}]*[^{_BLANK}]+"), F.lit(0)))
+    copies = F.flatten(F.transform(words, lambda w: F.transform(F.sequence(F.lit(1).cast("long"), "_most"), lambda n: nth_copy(w, n))))
+    rows = numbered.join(parts, "_row").withColumn("_copy", F.explode(copies))
+    return rows.select(*[F.col("_copy").alias("text") if c == "text" else F.col(c) for c in docs.columns])
