@@ -2,7 +2,8 @@
 
 Every n-gram that occurs in a text is a feature, scaled by the logarithm of how much more
 often toxic training documents hold it than others (the naive Bayes log-count ratio).  A
-regularised logistic model is fitted on the scaled features.
+regularised logistic model is fitted on the scaled features.  Both classes weigh the same in
+it, however few toxic documents are labelled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ GRAMS = (4, 6)
 FEATURE_BITS = 20
 #: Documents of each class that the model is fitted on, at most.
 PER_CLASS = 1000
+#: Documents added to the counts of every feature, shared out like the classes: without evidence its ratio is zero.
+SMOOTHING = 6.0
+#: Features in fewer training documents are not used.
+MIN_DOCUMENTS = 3
 THRESHOLD = 0.3
 BLOCK_CHARS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -92,18 +97,22 @@ def fit(texts: list[str | None], toxic: np.ndarray, penalty: float = 0.1) -> Tox
         rows.append((r + first).astype(np.int32))
         features.append(f.astype(np.int32))
     row, feature = np.concatenate(rows), np.concatenate(features)
-    with_toxic = np.bincount(feature, weights=toxic[row], minlength=1 << FEATURE_BITS) + 1
-    without = np.bincount(feature, weights=1 - toxic[row], minlength=1 << FEATURE_BITS) + 1
+    share = toxic.mean()
+    with_toxic = np.bincount(feature, weights=toxic[row], minlength=1 << FEATURE_BITS) + SMOOTHING * share
+    without = np.bincount(feature, weights=1 - toxic[row], minlength=1 << FEATURE_BITS) + SMOOTHING * (1 - share)
     ratio = np.log(with_toxic / with_toxic.sum()) - np.log(without / without.sum())
-    used = np.unique(feature)
+    known = np.bincount(feature, minlength=1 << FEATURE_BITS) >= MIN_DOCUMENTS
+    row, feature = row[known[feature]], feature[known[feature]]
+    used = np.flatnonzero(known)
     place = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
     place[used] = np.arange(len(used))
     column, scale = place[feature], ratio[feature].astype(np.float32)
+    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
         margin = np.bincount(row, weights=x[column] * scale, minlength=len(toxic)) + x[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic
-        value = np.sum(np.logaddexp(0, margin) - toxic * margin) + penalty / 2 * (x[:-1] @ x[:-1])
+        error = weight * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic)
+        value = np.sum(weight * (np.logaddexp(0, margin) - toxic * margin)) + penalty / 2 * (x[:-1] @ x[:-1])
         slope = np.bincount(column, weights=error[row] * scale, minlength=len(used))
         return float(value), np.append(slope + penalty * x[:-1], error.sum())
 
