@@ -2,10 +2,15 @@
 
 import math
 
+import pytest
 from pyspark.sql import Row
 
+from helpers import data_dir
+from trendforest.jobs import outcomes as outcome_jobs
+from trendforest.operators import common
 from trendforest.operators.panel import build_panel, county_lines, outcome_panel
 from trendforest.operators.filters import label_trend
+from trendforest.sources import tables
 from trendforest.sources.schemas import MORTALITY_SCHEMA
 
 COPD = "Chronic obstructive pulmonary disease"
@@ -85,3 +90,10 @@ def test_panel_is_one_shuffle(spark):
     plan = build_panel(lines, 1980, 1984)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [outcome_jobs.read_state_files])
+def test_more_lines_take_more_tasks(spark, monkeypatch, job):
+    lines = tables.read_mortality(spark, data_dir("sf0.001")).count()
+    monkeypatch.setattr(common, "TASK_ROWS", 500)
+    assert lines > 10_000 and job(spark, data_dir("sf0.001")).rdd.getNumPartitions() == -(-lines // 500)

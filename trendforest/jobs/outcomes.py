@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendforest.config import table_path
 from trendforest.functions.keys import location_key, period_key
 from trendforest.operators import filters, panel, quality, regions, summaries
+from trendforest.operators.common import enough_partitions
 from trendforest.plans.prepare import materialize, prepare_outcome_panel
 from trendforest.sources import tables
 from trendforest.sources.schemas import MORTALITY_SCHEMA
@@ -17,7 +18,8 @@ from trendforest.sources.schemas import MORTALITY_SCHEMA
 
 def read_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state file's lines under the declared schema, each (file, line) once."""
-    return regions.distinct_lines(tables.read_mortality(spark, data_dir))
+    lines = tables.read_mortality(spark, data_dir)
+    return regions.distinct_lines(lines, enough_partitions(lines))
 
 
 def filter_cause(spark: SparkSession, data_dir: str) -> DataFrame:
