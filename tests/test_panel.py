@@ -92,7 +92,7 @@ def test_panel_is_one_shuffle(spark):
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [outcome_jobs.read_state_files])
+@pytest.mark.parametrize("job", [outcome_jobs.read_state_files, outcome_jobs.duplicate_location_years])
 def test_more_lines_take_more_tasks(spark, monkeypatch, job):
     lines = tables.read_mortality(spark, data_dir("sf0.001")).count()
     monkeypatch.setattr(common, "TASK_ROWS", 500)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendforest.functions.keys import period_key
+from trendforest.operators.common import enough_partitions
 from trendforest.operators.panel import county_lines, panel_rows
 from trendforest.sources.schemas import FIRST_YEAR, LAST_YEAR
 
@@ -17,7 +18,7 @@ def duplicate_location_years(mortality: DataFrame) -> DataFrame:
     panel rows.  The grouping keys start with the panel's partitioning keys, so the
     aggregate reuses that shuffle.
     """
-    lines = county_lines(mortality, causes=None, sex=None)
+    lines = county_lines(mortality, causes=None, sex=None, partitions=enough_partitions(mortality))
     return (
         lines.groupBy("source_file", "location_key", "cause_name", "sex", "year_id")
         .agg(
