@@ -127,6 +127,10 @@ def test_learning_curve_over_given_sizes(spark):
     assert all(0 <= r[c] <= 1 for r in rows for c in ("train_auroc", "test_auroc"))
 
 
+def test_rows_remember_their_node_while_a_forest_grows():
+    assert forest.classifier(forest.DIRECT_PRESET).getCacheNodeIds()
+
+
 def test_models_fit_the_rebalanced_rows(spark):
     assert jobs._fitting_rows(spark, data_dir("sf0.001")).count() == jobs.rebalance(spark, data_dir("sf0.001")).count()
 
