@@ -127,6 +127,20 @@ def test_learning_curve_over_given_sizes(spark):
     assert all(0 <= r[c] <= 1 for r in rows for c in ("train_auroc", "test_auroc"))
 
 
+@pytest.fixture
+def fitted_partitions(monkeypatch):
+    """The number of partitions of every table that a forest is fitted on."""
+    seen, fit = [], forest.fit
+    monkeypatch.setattr(forest, "fit", lambda df, *rest: seen.append(df.rdd.getNumPartitions()) or fit(df, *rest))
+    return seen
+
+
+def test_points_of_the_curve_fit_few_rows_in_one_task(spark, fitted_partitions):
+    inputs = study.study_inputs(labelled_rows(spark, {"a": 0.4}))
+    curve = study.learning_curve(study.fitting_rows(inputs), study.test_rows(inputs), [40, 20, 40], dict(forest.STUDY_GRID[0]))
+    assert sorted(r["size"] for r in curve.collect()) == [20, 40, 40] and fitted_partitions == [1, 1]
+
+
 def test_rows_remember_their_node_while_a_forest_grows():
     assert forest.classifier(forest.DIRECT_PRESET).getCacheNodeIds()
 
