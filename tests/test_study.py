@@ -141,6 +141,18 @@ def test_points_of_the_curve_fit_few_rows_in_one_task(spark, fitted_partitions):
     assert sorted(r["size"] for r in curve.collect()) == [20, 40, 40] and fitted_partitions == [1, 1]
 
 
+def test_grid_search_fits_few_rows_in_one_task(spark, monkeypatch, fitted_partitions):
+    rows = study.fitting_rows(study.study_inputs(labelled_rows(spark, {"a": 0.4})))
+    grid = spark.createDataFrame(
+        [(1, 2, 2, 2, 1, "auto", "gini")],
+        "candidate_id long, max_bins int, max_depth int, num_trees int, min_instances_per_node int, "
+        "feature_subset_strategy string, impurity string",
+    )
+    monkeypatch.setattr(jobs, "_fitting_rows", lambda *_: rows)
+    monkeypatch.setattr(jobs.tables, "read_forest_grid", lambda *_: grid)
+    assert jobs.grid_search(spark, "unused").count() == 1 and set(fitted_partitions) == {1}
+
+
 def test_rows_remember_their_node_while_a_forest_grows():
     assert forest.classifier(forest.DIRECT_PRESET).getCacheNodeIds()
 
