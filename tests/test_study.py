@@ -66,6 +66,17 @@ def test_cross_validated_study_saves_all_it_found(spark, tmp_path):
     assert len(lines["report"]) == 21 and "[16,numTrees,null,null,8]" in lines["report"]
 
 
+def test_rejected_rows_are_not_gathered_in_one_task(spark, tmp_path):
+    scored = spark.createDataFrame([(0.0, 0.2), (1.0, 0.8)], "label double, score double")
+    ranking = spark.createDataFrame([(1, "a", 1.0)], "rank int, feature string, importance double")
+    parameters = spark.createDataFrame([("numTrees", "8")], "param string, value string")
+    rejected = spark.range(0, 400, 1, 4).select(F.col("id").cast("string").alias("key_id"))
+    out = study.write_study_outputs(str(tmp_path), ranking, scored, study.study_report(scored.withColumn("prediction", F.round("score")), 1.0), parameters, rejected)
+    written = spark.read.text(f"{out}/rejected")
+    assert len(written.inputFiles()) == 4
+    assert {r.value for r in written.collect()} == {f"[{i}]" for i in range(400)}
+
+
 def test_direct_study_measures_held_out_rows(spark, tmp_path):
     small = {**forest.DIRECT_PRESET, "numTrees": 5}
     result = study.direct_forest_study(labelled_rows(spark, {"a": 0.4}), str(tmp_path), small, sizes=[40])
