@@ -30,6 +30,14 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert files.read_csv_table(spark, str(tmp_path / "csv")).count() == 1
 
 
+def test_saved_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    files.write_csv(spark.range(0, 35, 1, 1), str(tmp_path / "csv"))
+    back = spark.read.csv(str(tmp_path / "csv"), header=True)
+    assert len(back.inputFiles()) == 4
+    assert sorted(int(r.id) for r in back.collect()) == list(range(35))
+
+
 def test_newest_run_is_the_current_table(spark, tmp_path):
     path = str(tmp_path / "table")
     first = prepare.materialize(spark.range(3), path)
