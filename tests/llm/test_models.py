@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,16 @@ def test_marginals_match_all_paths():
         assert np.allclose(found[lines], total / total.sum(axis=1, keepdims=True))
 
 
+def test_tokens_are_found_in_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(300)) for i in range(2000)])
+    list(pitman_yor.text_tokens(texts[:1]))  # tables that stay in memory
+    tracemalloc.start()
+    tokens = sum(len(word) for *_, word in pitman_yor.text_tokens(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == 2000 * 301 and peak < 15_000_000
+
+
 def test_language_model_scores(spark, sample, odd, monkeypatch):
     monkeypatch.setattr(pitman_yor, "CONTEXTS", 20)
     monkeypatch.setattr(pitman_yor, "GROUP_TOKENS", 5000)

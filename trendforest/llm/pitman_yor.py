@@ -38,6 +38,8 @@ SAMPLES = 4
 GROUP_TOKENS = 250_000
 #: Occurrences a task gathers before it sends them on.
 FLUSH_TOKENS = 400_000
+#: Bytes of short texts taken at once; finding and hashing their words takes about 40 times as much memory.
+TEXT_BYTES = 1 << 18
 #: Up to so many customers of one word in one restaurant, their tables are drawn exactly.
 EXACT_CUSTOMERS = 64
 #: Hash that stands for the end of a text; it is also the context of the first word.
@@ -46,7 +48,7 @@ END = np.uint64(0xE5D0F7E27E57E9D1)
 
 def text_tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each block: first row, rows, and the row and hash of every token, ends included."""
-    for block in blocks(texts, lower=True):
+    for block in blocks(texts, lower=True, max_bytes=TEXT_BYTES):
         starts, ends = find_words(block.data)
         row = np.concatenate((block.row_of(starts), np.arange(block.rows)))
         word = np.concatenate((byte_hashes(block.data, starts, ends), np.full(block.rows, END)))
