@@ -84,6 +84,21 @@ def test_language_model_scores(spark, sample, odd, monkeypatch):
     assert all(r.n_known == 0 and abs(r.score) + abs(r.base_score) < 1e-6 for r in pitman_yor.score_texts(odd, F.lit(False)).collect())
 
 
+def test_rare_words_have_contexts_of_their_own(spark, monkeypatch):
+    """Each made-up first word is always followed by the same second word."""
+    monkeypatch.setattr(pitman_yor, "CONTEXTS", 3)
+    texts = [(i, f"a{i} b{i}") for i in range(40) for _ in range(6 + i % 3)]
+    asked = [(100 + i, f"a{i} b{i}") for i in range(40)] + [(200 + i, f"a{i} b{(i + 1) % 40}") for i in range(40)]
+    docs = spark.createDataFrame(texts + asked, "doc_id long, text string")
+    scores = []
+    for listed in (3, 30, 1000):
+        monkeypatch.setattr(pitman_yor, "LISTED", listed, raising=False)
+        found = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") < 100).collect()}
+        assert all(found[100 + i] > found[200 + i] + 1 for i in range(40))
+        scores.append([found[i] for i in range(100, 140)])
+    assert np.allclose(scores[0], scores[2], atol=0.2) and np.allclose(scores[1], scores[2], atol=0.2)
+
+
 def test_probabilities_sum_to_one():
     """Over the vocabulary and one unknown word, in every context."""
     rng = np.random.default_rng(2)
